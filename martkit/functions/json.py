@@ -46,10 +46,13 @@ def json_field(doc: str | Column, path: str, data_type: str) -> Column:
     Missing keys, JSON null and values of the wrong kind give NULL. ``string`` keeps a JSON
     string's value and renders other scalars as their JSON text (``24.5`` -> ``'24.5'``).
     Numbers and numeric text convert to numeric types; integral types round half away from
-    zero (``24.5`` -> 25) instead of truncating. Booleans accept JSON booleans and the texts
-    ``true``/``false``. Timestamps read ISO text; a zone suffix is dropped, not applied.
+    zero (``24.5`` -> 25) instead of truncating. Booleans accept JSON booleans and the exact
+    texts ``true``/``false``; anything else is NULL. Timestamps read ISO text; a zone suffix is dropped, not applied.
     """
     base = data_type.strip().lower()
+    if base == "boolean":
+        text = F.try_variant_get(_col(doc), path, "string")
+        return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
     if base in _INTEGRAL:
         rounded = F.try_variant_get(_col(doc), path, "decimal(38,0)")
         return rounded.try_cast(base)

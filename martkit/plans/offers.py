@@ -233,6 +233,9 @@ def src_ranking(msgs: DataFrame, numeric_rating: bool = False, ordered: bool = T
     ties = [F.col("message_id").asc_nulls_last(), F.col("offer_pos").asc()]
     numbered = number_rows(rows, [F.col("notificationid").desc_nulls_first(), *ties], ["asin"],
                            name="offerid")
+    # Re-delivered copies tie on every key; offerid then orders them the same way in both
+    # numberings.
+    ties = [*ties, F.col("offerid").asc()]
     ranked = number_rows(numbered, [*_criteria(numeric_rating), *ties], ["asin"], name="ranked")
     if ordered:
         ranked = ranked.orderBy(F.col("eventtime").asc_nulls_last(), *_criteria(numeric_rating),
@@ -397,10 +400,13 @@ def notification_delay_daily(msgs: DataFrame, late_after_seconds: int = 3600) ->
         _get("doc", "$.EventTime", "timestamp").alias("event"),
         _get("doc", f"{METADATA}.PublishTime", "timestamp").alias("publish"))
     delay = F.timestamp_diff("SECOND", F.col("event"), F.col("publish"))
+    exact_micros = (F.unix_micros(F.col("publish").cast("timestamp"))
+                    - F.unix_micros(F.col("event").cast("timestamp")))
+    late = F.coalesce(exact_micros > late_after_seconds * 1_000_000, F.lit(False))
     return parsed.groupBy(F.to_date("event").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.max(delay).alias("max_delay_seconds"),
-        F.count_if(F.coalesce(delay > late_after_seconds, F.lit(False))).alias("late"))
+        F.count_if(late).alias("late"))
 
 
 def offer_counts_by_channel(msgs: DataFrame) -> DataFrame:

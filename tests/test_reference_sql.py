@@ -11,7 +11,8 @@ from martkit.jobs import offers, rentals
 from tests.compare import assert_same_rows, duckdb_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "martkit" / "jobs" / "sql"
-ORDERED = {"full_moon_no_sleep", "run_checks_rentals", "refresh_rentals"}
+ORDERED = {"full_moon_no_sleep", "run_checks_rentals", "refresh_rentals", "src_ranking",
+           "src_ranking_numeric"}
 # Approximate answers are checked against their error bounds in their own tests.
 APPROXIMATE = {"price_p99_approx", "distinct_sellers_per_asin_approx"}
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in APPROXIMATE)
