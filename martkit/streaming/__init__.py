@@ -1,0 +1,7 @@
+"""Continuous loads with Structured Streaming.
+
+Both jobs read files as they arrive in a source folder (or glob), keep their progress in a
+checkpoint folder and write through Spark's file sink, whose commit log makes the output
+exactly-once: a stopped or failed run resumes where it left off, without losing or repeating
+rows, whatever the batch sizes.
+"""
