@@ -178,9 +178,7 @@ def seller_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buybox_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy-box landed price against the lowest landed price, per notification."""
-    msgs = _msgs(spark, data_dir)
-    return O.buybox_price_gap(O.src_notification_lowestprices(msgs),
-                              O.src_notification_summary(msgs))
+    return O.buybox_price_gap(_msgs(spark, data_dir))
 
 
 def daily_lowest_price_per_asin(spark: SparkSession, data_dir: str) -> DataFrame:

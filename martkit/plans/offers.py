@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martkit.functions.columns import WHITE_SPACE, concat_key, timestamp_text
 from martkit.functions.json import json_array, json_field, json_text, parse_document
 from martkit.operators.incremental import merge_upsert
-from martkit.operators.nested import flatten, flatten_product
+from martkit.operators.nested import flatten_product, flatten_variant
 from martkit.operators.numbering import global_row_id, number_rows
 
 NOTIFICATION = "$.Payload.AnyOfferChangedNotification"
@@ -30,10 +30,22 @@ SELLER_FLAGS = ["isfeaturedmerchant", "isfulfilledbyamazon"]
 
 
 # -- parsing ------------------------------------------------------------------------------
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread a batch read from very few files over the cluster's cores before the costly
+    JSON parse. Large inputs already arrive in many splits and are left as they are, so this
+    never adds a shuffle at scale; streams are left alone."""
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def messages(raw: DataFrame, strict: bool = False) -> DataFrame:
     """``message_id`` and the parsed document ``doc`` (NULL for NULL, blank or invalid
     bodies unless ``strict``). Every row counts, re-deliveries too."""
-    return raw.select("message_id", parse_document("message_body", strict).alias("doc"))
+    return spread(raw).select("message_id", parse_document("message_body", strict).alias("doc"))
 
 
 def validate_messages(raw: DataFrame) -> DataFrame:
@@ -63,36 +75,48 @@ def _get(doc: str | Column, path: str, data_type: str) -> Column:
     return json_field(doc, path, data_type)
 
 
-def _offers(msgs: DataFrame) -> DataFrame:
-    """One row per element of ``Offers`` with its 0-based position."""
-    return flatten(msgs.select("message_id", "doc", json_array("doc", OFFERS).alias("_offers")),
-                   F.col("_offers"), "offer", "offer_pos").drop("_offers")
+def _list(df: DataFrame, path: str, value: str, position: str, fields: dict[str, Column],
+          keep: tuple[str, ...] = ("message_id",)) -> DataFrame:
+    """Flatten the JSON list at ``path`` of each message. Message-level ``fields`` are read
+    from the document before flattening, so the document itself is never copied per
+    element."""
+    narrow = df.select(*keep, *[c.alias(n) for n, c in fields.items()],
+                       F.try_variant_get("doc", path, "variant").alias("_list"))
+    return flatten_variant(narrow, F.col("_list"), value, position).drop("_list")
+
+
+def _offers(msgs: DataFrame, **fields: Column) -> DataFrame:
+    """One row per element of ``Offers`` with its 0-based position ``offer_pos``."""
+    return _list(msgs, OFFERS, "offer", "offer_pos", fields)
 
 
-def _triggers(msgs: DataFrame) -> DataFrame:
-    """One row per element of the change trigger taken as an array."""
-    return flatten(msgs.select("message_id", "doc", json_array("doc", TRIGGER).alias("_t")),
-                   F.col("_t"), "trigger", "trigger_pos").drop("_t")
+def _triggers(msgs: DataFrame, **fields: Column) -> DataFrame:
+    """One row per element of the change trigger taken as a list."""
+    return _list(msgs, TRIGGER, "trigger", "trigger_pos", fields)
 
 
-def _summary_items(msgs: DataFrame, name: str) -> DataFrame:
-    arr = json_array("doc", f"{SUMMARY}.{name}")
-    return flatten(msgs.select("message_id", "doc", arr.alias("_a")), F.col("_a"), "item",
-                   "item_pos").drop("_a")
+def _summary_items(msgs: DataFrame, name: str, **fields: Column) -> DataFrame:
+    return _list(msgs, f"{SUMMARY}.{name}", "item", "item_pos", fields)
 
 
 # -- views --------------------------------------------------------------------------------
+def _notification_id() -> Column:
+    return json_text("doc", f"{METADATA}.NotificationId")
+
+
 def src_notification(msgs: DataFrame) -> DataFrame:
     """Notification metadata, one row per change trigger."""
-    t = _triggers(msgs)
-    return t.select(
-        _get("doc", f"{METADATA}.NotificationId", "string").alias("notificationid"),
-        _get("doc", f"{METADATA}.PublishTime", "timestamp").alias("publishtime"),
-        _get("doc", f"{METADATA}.SubscriptionId", "string").alias("subscriptionid"),
-        _get("doc", f"{METADATA}.ApplicationId", "string").alias("applicationid"),
-        _get("doc", "$.NotificationType", "string").alias("notificationtype"),
-        _get("doc", "$.NotificationVersion", "double").alias("notificationversion"),
-        _get("trigger", "$.ASIN", "string").alias("asin"))
+    t = _triggers(
+        msgs,
+        notificationid=_notification_id(),
+        publishtime=_get("doc", f"{METADATA}.PublishTime", "timestamp"),
+        subscriptionid=json_text("doc", f"{METADATA}.SubscriptionId"),
+        applicationid=json_text("doc", f"{METADATA}.ApplicationId"),
+        notificationtype=json_text("doc", "$.NotificationType"),
+        notificationversion=_get("doc", "$.NotificationVersion", "double"))
+    return t.select("notificationid", "publishtime", "subscriptionid", "applicationid",
+                    "notificationtype", "notificationversion",
+                    json_text("trigger", "$.ASIN").alias("asin"))
 
 
 def src_offerchange(msgs: DataFrame) -> DataFrame:
@@ -112,14 +136,13 @@ def src_products(msgs: DataFrame) -> DataFrame:
 def src_offers(msgs: DataFrame) -> DataFrame:
     """One row per (trigger, offer), numbered 1..n within each product by notification id
     (descending, NULL first; ties by message id, trigger and offer position)."""
-    t = _triggers(msgs)
-    rows = flatten(t.select("message_id", "trigger_pos", "doc", "trigger",
-                            json_array("doc", OFFERS).alias("_o")),
-                   F.col("_o"), "offer", "offer_pos")
+    t = _triggers(msgs, notificationid=_notification_id(),
+                  _offer_list=F.try_variant_get("doc", OFFERS, "variant"))
+    t = t.select("message_id", "trigger_pos", "notificationid", "_offer_list",
+                 json_text("trigger", "$.ASIN").alias("asin"))
+    rows = flatten_variant(t, F.col("_offer_list"), "offer", "offer_pos").drop("_offer_list")
     narrow = rows.select(
-        "message_id", "trigger_pos", "offer_pos",
-        json_text("doc", f"{METADATA}.NotificationId").alias("notificationid"),
-        json_text("trigger", "$.ASIN").alias("asin"),
+        "message_id", "trigger_pos", "offer_pos", "notificationid", "asin",
         json_text("offer", "$.SellerId").alias("sellerid"),
         _get("offer", "$.IsBuyBoxWinner", "boolean").alias("isbuyboxwinner"),
         _get("offer", "$.ListingPrice.Amount", "double").alias("listingpriceamount"),
@@ -139,9 +162,9 @@ def src_offers(msgs: DataFrame) -> DataFrame:
 
 def src_shipping(msgs: DataFrame) -> DataFrame:
     """Shipping terms of every offer, as text except the amount."""
-    o = _offers(msgs)
+    o = _offers(msgs, notificationid=_notification_id())
     return o.select(
-        json_text("doc", f"{METADATA}.NotificationId").alias("notificationid"),
+        "notificationid",
         _get("offer", "$.Shipping.Amount", "double").alias("shippingamount"),
         json_text("offer", "$.Shipping.CurrencyCode").alias("currencycode"),
         json_text("offer", "$.ShippingTime.AvailabilityType").alias("availabilitytype"),
@@ -165,11 +188,11 @@ def src_analysis(msgs: DataFrame, corrected: bool = False) -> DataFrame:
     count from ``SellerFeedbackCount``; ``corrected=True`` reads ``IsBuyBoxWinner`` and
     prefers ``FeedbackCount``.
     """
-    o = _offers(msgs)
+    o = _offers(msgs, eventtime=_get("doc", "$.EventTime", "timestamp"),
+                notificationid=_notification_id())
     winner = "$.IsBuyBoxWinner" if corrected else "$.IsFulfilledByAmazon"
     return o.select(
-        _get("doc", "$.EventTime", "timestamp").alias("eventtime"),
-        json_text("doc", f"{METADATA}.NotificationId").alias("notificationid"),
+        "eventtime", "notificationid",
         _get("offer", "$.IsFeaturedMerchant", "boolean").alias("isfeaturedmerchant"),
         _get("offer", "$.IsFulfilledByAmazon", "boolean").alias("isfulfilledbyamazon"),
         _get("offer", winner, "boolean").alias("isbuyboxwinner"),
@@ -190,12 +213,10 @@ def src_analysis(msgs: DataFrame, corrected: bool = False) -> DataFrame:
 
 def ranking_rows(msgs: DataFrame) -> DataFrame:
     """The offer rows ranked by :func:`src_ranking`, before numbering (one per offer)."""
-    o = _offers(msgs)
+    o = _offers(msgs, eventtime=json_text("doc", "$.EventTime"),
+                asin=json_text("doc", f"{TRIGGER}.ASIN"), notificationid=_notification_id())
     return o.select(
-        "message_id", "offer_pos",
-        json_text("doc", "$.EventTime").alias("eventtime"),
-        json_text("doc", f"{TRIGGER}.ASIN").alias("asin"),
-        json_text("doc", f"{METADATA}.NotificationId").alias("notificationid"),
+        "message_id", "offer_pos", "eventtime", "asin", "notificationid",
         json_text("offer", "$.SellerId").alias("sellerid"),
         json_text("offer", "$.IsBuyBoxWinner").alias("isbuyboxwinner"),
         json_text("offer", "$.IsFulfilledByAmazon").alias("isfulfilledbyamazon"),
@@ -243,14 +264,26 @@ def src_ranking(msgs: DataFrame, numeric_rating: bool = False, ordered: bool = T
     return ranked.select(*RANKING_COLUMNS)
 
 
+def _pairs(msgs: DataFrame, left_path: str, left: str, right_path: str, right: str,
+           **fields: Column) -> DataFrame:
+    """Per message, every pairing of an element of one JSON list with one of another."""
+    narrow = msgs.select(*[c.alias(n) for n, c in fields.items()],
+                         F.try_variant_get("doc", left_path, "variant").alias("_left"),
+                         F.try_variant_get("doc", right_path, "variant").alias("_right"))
+
+    def flat(df, column, name):
+        return flatten_variant(df, column, name)
+
+    pairs = flatten_product(narrow, F.col("_left"), left, F.col("_right"), right, flat)
+    return pairs.drop("_left", "_right")
+
+
 def src_notification_summary(msgs: DataFrame) -> DataFrame:
     """Each buy-box price entry paired with the message's list price."""
-    pairs = flatten_product(
-        msgs.select("message_id", "doc"),
-        json_array("doc", f"{SUMMARY}.BuyBoxPrices"), "bb",
-        json_array("doc", SUMMARY), "summary")
+    pairs = _pairs(msgs, f"{SUMMARY}.BuyBoxPrices", "bb", SUMMARY, "summary",
+                   notificationid=_notification_id())
     return pairs.select(
-        json_text("doc", f"{METADATA}.NotificationId").alias("notificationid"),
+        "notificationid",
         _get("bb", "$.LandedPrice.Amount", "double").alias("bb_landingprice"),
         _get("bb", "$.ListingPrice.Amount", "double").alias("bb_listingprice"),
         _get("bb", "$.Shipping.Amount", "double").alias("bb_shippingcost"),
@@ -260,9 +293,9 @@ def src_notification_summary(msgs: DataFrame) -> DataFrame:
 
 def src_notification_lowestprices(msgs: DataFrame) -> DataFrame:
     """One row per lowest-price entry, as reported."""
-    items = _summary_items(msgs, "LowestPrices")
+    items = _summary_items(msgs, "LowestPrices", notificationid=_notification_id())
     return items.select(
-        json_text("doc", f"{METADATA}.NotificationId").alias("notificationid"),
+        "notificationid",
         json_text("item", "$.Condition").alias("condition"),
         json_text("item", "$.FulfillmentChannel").alias("fulfillmentchannel"),
         _get("item", "$.LandedPrice.Amount", "double").alias("landedpriceamount"),
@@ -273,19 +306,17 @@ def src_notification_lowestprices(msgs: DataFrame) -> DataFrame:
 
 def src_salesranking(msgs: DataFrame) -> DataFrame:
     """One row per sales-rank entry with the product."""
-    items = _summary_items(msgs, "SalesRankings")
+    items = _summary_items(msgs, "SalesRankings", asin=json_text("doc", f"{TRIGGER}.ASIN"))
     return items.select(
-        json_text("doc", f"{TRIGGER}.ASIN").alias("asin"),
+        "asin",
         json_text("item", "$.ProductCategoryId").alias("productcategoryid"),
         _get("item", "$.Rank", "bigint").alias("rank"))
 
 
 def src_buyboxoffers(msgs: DataFrame) -> DataFrame:
     """Every pairing of an eligible-offer count with a total-offer count of one message."""
-    pairs = flatten_product(
-        msgs.select("doc"),
-        json_array("doc", f"{SUMMARY}.NumberOfBuyBoxEligibleOffers"), "e",
-        json_array("doc", f"{SUMMARY}.NumberOfOffers"), "o")
+    pairs = _pairs(msgs, f"{SUMMARY}.NumberOfBuyBoxEligibleOffers", "e",
+                   f"{SUMMARY}.NumberOfOffers", "o")
     return pairs.select(
         json_text("e", "$.Condition").alias("condition"),
         json_text("e", "$.FulfillmentChannel").alias("eligibleofferfullfillmentchannel"),
@@ -302,10 +333,9 @@ FACT_COLUMNS = ["id", "eventtime", "sellerid", "isfeaturedmerchant", "isfulfille
 
 def seller_offer_rows(msgs: DataFrame) -> DataFrame:
     """Per offer: message id, position, event time, seller and the two flags."""
-    o = _offers(msgs)
+    o = _offers(msgs, eventtime=_get("doc", "$.EventTime", "timestamp"))
     return o.select(
-        "message_id", "offer_pos",
-        _get("doc", "$.EventTime", "timestamp").alias("eventtime"),
+        "message_id", "offer_pos", "eventtime",
         json_text("offer", "$.SellerId").alias("sellerid"),
         _get("offer", "$.IsFeaturedMerchant", "boolean").alias("isfeaturedmerchant"),
         _get("offer", "$.IsFulfilledByAmazon", "boolean").alias("isfulfilledbyamazon"))
@@ -365,15 +395,32 @@ def seller_win_rate(analysis: DataFrame) -> DataFrame:
                       (F.col("wins") / F.col("offers")).alias("win_rate"), "featured_offers")
 
 
-def buybox_price_gap(lowest: DataFrame, summary: DataFrame) -> DataFrame:
-    """Per notification: lowest landed price, buy-box landed price and their gap."""
-    lo = (lowest.where(F.col("notificationid").isNotNull()).groupBy("notificationid")
-          .agg(F.min("landedpriceamount").alias("lowest_landed")))
-    bb = (summary.where(F.col("notificationid").isNotNull()).groupBy("notificationid")
-          .agg(F.min("bb_landingprice").alias("buybox_landed")))
-    joined = lo.join(bb, "notificationid", "left")
-    return joined.select("notificationid", "lowest_landed", "buybox_landed",
-                         (F.col("buybox_landed") - F.col("lowest_landed")).alias("gap"))
+def _amounts(doc: str, path: str, field: str) -> Column:
+    """The ``field`` amount of every element of the JSON list at ``path`` (as doubles)."""
+    return F.transform(json_array(doc, path), lambda x: json_field(x, field, "double"))
+
+
+def buybox_price_gap(msgs: DataFrame) -> DataFrame:
+    """Per notification: lowest landed price reported, buy-box landed price, and the gap.
+
+    One pass over the documents: each message's lists are reduced in place with
+    higher-order functions (no flattening), then messages are aggregated per notification,
+    with partial aggregation before the shuffle. Notifications without a lowest-price entry
+    are left out; re-delivered copies change nothing."""
+    lowest = _amounts("doc", f"{SUMMARY}.LowestPrices", "$.LandedPrice.Amount")
+    summary_present = F.size(json_array("doc", SUMMARY)) > 0
+    buybox = F.when(summary_present,
+                    _amounts("doc", f"{SUMMARY}.BuyBoxPrices", "$.LandedPrice.Amount"))
+    per_message = msgs.select(_notification_id().alias("notificationid"),
+                              lowest.alias("lowest"), buybox.alias("buybox"))
+    agg = (per_message.where(F.col("notificationid").isNotNull())
+           .groupBy("notificationid")
+           .agg(F.sum(F.coalesce(F.size("lowest"), F.lit(0))).alias("entries"),
+                F.min(F.array_min("lowest")).alias("lowest_landed"),
+                F.min(F.array_min("buybox")).alias("buybox_landed")))
+    return agg.where(F.col("entries") > 0).select(
+        "notificationid", "lowest_landed", "buybox_landed",
+        (F.col("buybox_landed") - F.col("lowest_landed")).alias("gap"))
 
 
 def _event_day(text: Column) -> Column:
@@ -410,20 +457,23 @@ def notification_delay_daily(msgs: DataFrame, late_after_seconds: int = 3600) ->
 
 
 def offer_counts_by_channel(msgs: DataFrame) -> DataFrame:
-    """Total and buy-box-eligible offer counts per condition and fulfillment channel, in one
-    aggregation over both arrays (no join)."""
-    parsed = msgs.where(F.col("doc").isNotNull())
-
-    def counts(name: str, kind: str) -> DataFrame:
-        items = _summary_items(parsed, name)
-        return items.select(json_text("item", "$.Condition").alias("condition"),
-                            json_text("item", "$.FulfillmentChannel").alias("fulfillmentchannel"),
-                            F.lit(kind).alias("kind"),
-                            _get("item", "$.OfferCount", "bigint").alias("n"))
-
-    both = counts("NumberOfOffers", "offers").unionByName(
-        counts("NumberOfBuyBoxEligibleOffers", "eligible"))
-    agg = both.groupBy("condition", "fulfillmentchannel").agg(
+    """Total and buy-box-eligible offer counts per condition and fulfillment channel.
+
+    Both lists are flattened in one pass over the documents (tagged by kind) and summed in
+    one aggregation, with partial aggregation before the shuffle; no join."""
+    lists = F.array(
+        F.struct(F.lit("offers").alias("kind"),
+                 F.try_variant_get("doc", f"{SUMMARY}.NumberOfOffers", "variant").alias("list")),
+        F.struct(F.lit("eligible").alias("kind"),
+                 F.try_variant_get("doc", f"{SUMMARY}.NumberOfBuyBoxEligibleOffers",
+                                   "variant").alias("list")))
+    tagged = msgs.where(F.col("doc").isNotNull()).select(F.inline(lists))
+    items = flatten_variant(tagged, F.col("list"), "item").drop("list")
+    rows = items.select("kind",
+                        json_text("item", "$.Condition").alias("condition"),
+                        json_text("item", "$.FulfillmentChannel").alias("fulfillmentchannel"),
+                        _get("item", "$.OfferCount", "bigint").alias("n"))
+    agg = rows.groupBy("condition", "fulfillmentchannel").agg(
         F.sum(F.when(F.col("kind") == "offers", F.col("n"))).alias("offers"),
         F.sum(F.when(F.col("kind") == "eligible", F.col("n"))).alias("eligible"))
     return agg.select("condition", "fulfillmentchannel",
