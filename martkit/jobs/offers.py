@@ -170,6 +170,64 @@ def scd_fct_sellers_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("scd_fct_sellers")
 
 
+# -- offer build --------------------------------------------------------------------------
+VIEWS = {
+    "src_notification": O.src_notification,
+    "src_offerchange": O.src_offerchange,
+    "src_products": O.src_products,
+    "src_offers": O.src_offers,
+    "src_shipping": O.src_shipping,
+    "src_analysis": O.src_analysis,
+    "src_ranking": O.src_ranking,
+    "src_notification_summary": O.src_notification_summary,
+    "src_notification_lowestprices": O.src_notification_lowestprices,
+    "src_salesranking": O.src_salesranking,
+    "src_buyboxoffers": O.src_buyboxoffers,
+}
+
+
+def refresh_offers_into(spark: SparkSession, raw: DataFrame, store: TableStore,
+                        as_of: datetime) -> DataFrame:
+    """One offer build: parse every body once into a stored Variant stage, publish the
+    eleven views over it (temporary views named like the models), merge the stable-key
+    seller fact and advance its history. Returns one row per published view and stored
+    table with its row count (the counts run as one Spark job)."""
+    store.overwrite("bb_parsed", O.messages(raw))
+    parsed = store.read("bb_parsed")
+    published = []
+    for name, view in VIEWS.items():
+        frame = view(parsed)
+        frame.createOrReplaceTempView(name)
+        published.append((name, "view", frame))
+    stable_merge_run(store, raw, as_of)
+    _snapshot_fact(store, as_of)
+    published += [("fct_sellers", "table", store.read("fct_sellers")),
+                  ("scd_fct_sellers", "table", store.read("scd_fct_sellers"))]
+    counts = [frame.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+              .select(F.lit(i).alias("_order"), F.lit(name).alias("name"),
+                      F.lit(kind).alias("kind"), "rows")
+              for i, (name, kind, frame) in enumerate(published)]
+    report = counts[0]
+    for part in counts[1:]:
+        report = report.unionByName(part)
+    return report.orderBy("_order").drop("_order")
+
+
+def refresh_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two offer builds into a fresh store: the first batch, then both batches a week
+    later. Returns the second build's report."""
+    store = TableStore(spark, new_work_dir(spark, "refresh_offers"))
+    refresh_offers_into(spark, _raw(spark, data_dir), store, FIRST_RUN_AS_OF).collect()
+    return refresh_offers_into(spark, _both(spark, data_dir), store, SECOND_RUN_AS_OF)
+
+
+def buybox_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic-regression report of which offer features predict winning the buy box."""
+    from martkit.plans.buybox_model import buybox_winner_model as train
+
+    return train(_raw(spark, data_dir))
+
+
 # -- analyses -----------------------------------------------------------------------------
 def seller_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers, wins and win rate per seller."""
