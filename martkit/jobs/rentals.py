@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from martkit.operators import quality as Q
 from martkit.operators.history import scd2_snapshot, state_as_of
-from martkit.operators.incremental import incremental_append, schema_change_report
+from martkit.operators.incremental import (
+    check_schema,
+    incremental_append,
+    schema_change_report,
+)
 from martkit.plans import rentals as R
 from martkit.session import new_work_dir
 from martkit.sources.catalog import load_calendar, read_table, table_path
@@ -106,14 +110,25 @@ def fct_reviews_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     first = read_table(spark, data_dir, "raw_reviews")
     incremental_append(store, "fct_reviews", R.fct_reviews(R.src_reviews(first)), "review_date")
     both = first.unionByName(read_table(spark, data_dir, "raw_reviews_next"))
-    incremental_append(store, "fct_reviews", R.fct_reviews(R.src_reviews(both)), "review_date")
+    load_reviews(store, both)
     return store.read("fct_reviews")
 
 
+def load_reviews(store: TableStore, raw_reviews: DataFrame, full_refresh: bool = False) -> dict:
+    """Load a review source into the stored fact: a first load, or an append of rows newer
+    than the stored maximum. A source whose columns were added, removed or retyped aborts
+    the load before anything is written."""
+    target = store.read("fct_reviews")
+    if target is not None and not full_refresh:
+        check_schema(R.review_load_schema(raw_reviews.schema), target)
+    return incremental_append(store, "fct_reviews", R.fct_reviews(R.src_reviews(raw_reviews)),
+                              "review_date", full_refresh=full_refresh)
+
+
 def review_schema_drift(source_reviews: DataFrame, target_fact: DataFrame) -> DataFrame:
     """Columns a review load would add, remove or retype in the stored fact."""
-    next_load = R.fct_reviews(R.src_reviews(source_reviews))
-    return schema_change_report(source_reviews.sparkSession, next_load.schema, target_fact.schema)
+    return schema_change_report(source_reviews.sparkSession,
+                                R.review_load_schema(source_reviews.schema), target_fact.schema)
 
 
 def check_review_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,8 +352,7 @@ def refresh_rentals_into(spark: SparkSession, data_dir: str, store: TableStore,
     listings.createOrReplaceTempView("dim_listings_cleansed")
     hosts.createOrReplaceTempView("dim_hosts_cleansed")
     raw_reviews = reviews if reviews is not None else read_table(spark, data_dir, "raw_reviews")
-    incremental_append(store, "fct_reviews", R.fct_reviews(R.src_reviews(raw_reviews)),
-                       "review_date", full_refresh=full_refresh)
+    load_reviews(store, raw_reviews, full_refresh)
     fct = store.read("fct_reviews")
     published = R.dim_listings_w_hosts(listings, hosts)
     checks = R.listing_checks(listings, hosts, fct, published, raw_listings)

@@ -435,10 +435,14 @@ def daily_lowest_price_per_asin(rows: DataFrame) -> DataFrame:
         F.min("listingpriceamount").alias("min_price"))
 
 
-def distinct_sellers_per_asin_approx(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct sellers per product (mergeable, one pass)."""
+def distinct_sellers_per_asin_approx(rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct sellers per product from mergeable HLL sketches (one pass, partial
+    aggregation before the shuffle, bounded memory per product). Small products are counted
+    exactly: the sketch keeps exact hash lists until it grows; large ones have a relative
+    standard error of about 1.04 / sqrt(2 ** lg_config_k) (0.8% at the default)."""
+    sketch = F.hll_sketch_agg(F.col("sellerid"), lg_config_k)
     return rows.groupBy("asin").agg(
-        F.approx_count_distinct("sellerid", rsd).cast("double").alias("approx_sellers"))
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("approx_sellers"))
 
 
 def notification_delay_daily(msgs: DataFrame, late_after_seconds: int = 3600) -> DataFrame:

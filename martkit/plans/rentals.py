@@ -17,6 +17,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martkit.functions.columns import (
     greatest_strict,
@@ -49,6 +50,19 @@ def src_hosts(raw_hosts: DataFrame) -> DataFrame:
                             "is_superhost", "created_at", "updated_at")
 
 
+# Staging renames of the review source (source column -> fact column).
+REVIEW_RENAMES = {"date": "review_date", "comments": "review_text", "sentiment": "review_sentiment"}
+
+
+def review_load_schema(source: T.StructType) -> T.StructType:
+    """Columns a review load would write for a source with this schema: the hashed
+    ``review_id`` plus every source column under its staging name, with its type."""
+    fields = [T.StructField("review_id", T.StringType(), True)]
+    fields += [T.StructField(REVIEW_RENAMES.get(f.name.lower(), f.name), f.dataType, True)
+               for f in source.fields]
+    return T.StructType(fields)
+
+
 def src_reviews(raw_reviews: DataFrame) -> DataFrame:
     """Reviews renamed into the staging shape; repeats, NULLs and text kept as they are."""
     return raw_reviews.select(
