@@ -137,6 +137,17 @@ def quantile_between(df: DataFrame, column: str, quantile: float, low, high) ->
     return q.withColumn("status", F.when(F.coalesce(ok, F.lit(False)), "pass").otherwise("fail"))
 
 
+def quantile_outside(column: str, quantile: float, low, high) -> Column:
+    """Aggregate: 1 when the exact quantile of ``column`` is missing or outside [low, high]."""
+    q = F.percentile(F.col(column).cast("double"), F.lit(quantile))
+    return F.when(F.coalesce(q.between(F.lit(low), F.lit(high)), F.lit(False)), 0).otherwise(1)
+
+
+def max_above(column: str, high) -> Column:
+    """Aggregate: 1 when the greatest non-NULL value of ``column`` exceeds ``high``."""
+    return F.when(F.coalesce(F.max(column) > F.lit(high), F.lit(False)), 1).otherwise(0)
+
+
 def max_between(df: DataFrame, column: str, low=None, high=None) -> DataFrame:
     """The greatest non-NULL value and whether it respects the bounds (NULL passes)."""
     m = df.agg(F.max(column).alias(f"max_{column}"))
@@ -149,11 +160,13 @@ def max_between(df: DataFrame, column: str, low=None, high=None) -> DataFrame:
 
 
 def row_count_equal(df: DataFrame, other: DataFrame) -> DataFrame:
-    """One row: both row counts and whether they are equal."""
-    a = df.agg(F.count(F.lit(1)).alias("model_rows"))
-    b = other.agg(F.count(F.lit(1)).alias("source_rows"))
-    both = a.crossJoin(b)  # two one-row aggregates
-    return both.withColumn(
+    """One row: both row counts and whether they are equal. Both sides are counted in one
+    aggregation over their union (no join)."""
+    tagged = (df.select(F.lit(True).alias("_model"))
+              .unionByName(other.select(F.lit(False).alias("_model"))))
+    counts = tagged.agg(F.count_if(F.col("_model")).alias("model_rows"),
+                        F.count_if(~F.col("_model")).alias("source_rows"))
+    return counts.withColumn(
         "status", F.when(F.col("model_rows") == F.col("source_rows"), "pass").otherwise("fail"))
 
 
@@ -174,8 +187,10 @@ REPORT_SCHEMA = T.StructType([
 class Check:
     """One check of a suite.
 
-    Give either ``predicate`` (a failing-row condition over ``table``; failures = matching
-    rows, optionally capped by ``limit``) or ``violations`` (failures = its row count).
+    Give ``predicate`` (a failing-row condition over ``table``; failures = matching rows,
+    optionally capped by ``limit``), ``aggregate`` (an aggregate expression over ``table``
+    giving the failures directly, e.g. 1 when a distribution bound is broken) or
+    ``violations`` (failures = its row count).
     """
     model: str
     check_name: str
@@ -183,6 +198,7 @@ class Check:
     table: DataFrame | None = None
     predicate: Column | None = None
     violations: DataFrame | None = None
+    aggregate: Column | None = None
     blocking: bool = True
     limit: int | None = None
     tags: dict = field(default_factory=dict)
@@ -203,18 +219,22 @@ def run_checks(checks: Sequence[Check]) -> DataFrame:
     parts: list[DataFrame] = []
     by_table: dict[int, list[tuple[int, Check]]] = {}
     for i, check in enumerate(checks):
-        if check.predicate is not None:
+        if check.predicate is not None or check.aggregate is not None:
             by_table.setdefault(id(check.table), []).append((i, check))
     for group in by_table.values():
         table = group[0][1].table
-        counts = table.agg(*[F.count_if(c.predicate).alias(f"c{i}") for i, c in group])
+        counts = table.agg(*[(F.count_if(c.predicate) if c.predicate is not None
+                              else c.aggregate).alias(f"c{i}") for i, c in group])
+        rows = []
         for i, c in group:
             failures = F.col(f"c{i}")
             if c.limit is not None:
                 failures = F.least(failures, F.lit(c.limit))
-            parts.append(counts.select(F.lit(i).alias("_order"), *_report_row(c, failures)))
+            rows.append(F.struct(F.lit(i).alias("_order"), *_report_row(c, failures)))
+        # One scan and one aggregation per table; its counts are unpivoted into rows.
+        parts.append(counts.select(F.inline(F.array(*rows))))
     for i, check in enumerate(checks):
-        if check.predicate is None:
+        if check.predicate is None and check.aggregate is None:
             counted = check.violations.agg(F.count(F.lit(1)).alias("n"))
             failures = F.col("n") if check.limit is None else F.least("n", F.lit(check.limit))
             parts.append(counted.select(F.lit(i).alias("_order"), *_report_row(check, failures)))

@@ -142,12 +142,18 @@ def _is(col: str, value: str):
 
 
 def full_moon_by_room_type(mart: DataFrame, listings: DataFrame) -> DataFrame:
-    """Negative-review share after full moons and otherwise, per room type."""
+    """Negative-review share after full moons and otherwise, per room type.
+
+    Reviews are first counted per (listing, label) with partial aggregation, so a listing
+    holding a large share of all reviews is combined map-side; only those counts meet the
+    listing table."""
+    per_listing = mart.groupBy("listing_id", "is_full_moon").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(_is("review_sentiment", "negative")).alias("neg"))
     rooms = listings.select(F.col("listing_id").alias("l_listing_id"), "room_type")
-    joined = mart.join(rooms, mart["listing_id"] == rooms["l_listing_id"], "left")
+    joined = per_listing.join(rooms, per_listing["listing_id"] == rooms["l_listing_id"], "left")
     agg = joined.groupBy("room_type", "is_full_moon").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count_if(_is("review_sentiment", "negative")).alias("negative"))
+        F.sum("n").cast("bigint").alias("reviews"), F.sum("neg").cast("bigint").alias("negative"))
     return agg.withColumn("negative_share", F.col("negative") / F.col("reviews"))
 
 
@@ -251,12 +257,10 @@ def listing_checks(listings: DataFrame, hosts: DataFrame, fct: DataFrame,
         Q.Check(h, "not_null", "host_name", table=hosts, predicate=F.col("host_name").isNull()),
         Q.Check(h, "accepted_values", "is_superhost",
                 violations=Q.accepted_values(hosts, "is_superhost", ACCEPTED_SUPERHOST_FLAGS)),
-        Q.Check(w, "quantile_between", "price", blocking=False,
-                violations=Q.quantile_between(published, "price", 0.99, 50, 500)
-                .where(F.col("status") == "fail")),
-        Q.Check(w, "max_between", "price", blocking=False,
-                violations=Q.max_between(published, "price", high=500)
-                .where(F.col("status") == "fail")),
+        Q.Check(w, "quantile_between", "price", blocking=False, table=published,
+                aggregate=Q.quantile_outside("price", 0.99, 50, 500)),
+        Q.Check(w, "max_between", "price", blocking=False, table=published,
+                aggregate=Q.max_above("price", 500)),
         Q.Check(w, "row_count_equal", None, blocking=False,
                 violations=Q.row_count_equal(published, raw_listings)
                 .where(F.col("status") == "fail")),
