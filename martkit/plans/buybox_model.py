@@ -46,7 +46,7 @@ def offer_features(raw: DataFrame) -> DataFrame:
     window holds one message's offers (at most a few dozen rows) because copies were
     collapsed before it."""
     rows = O.src_analysis(O.messages(O.dedupe_messages(raw)), corrected=True)
-    rows = rows.where(F.col("isbuyboxwinner").isNotNull() & F.col("notificationid").isNotNull())
+    rows = rows.where(F.col("isbuyboxwinner").isNotNull())
     landed = F.coalesce(F.col("listingprice"), F.lit(0.0)) + F.coalesce(F.col("shippingcost"), F.lit(0.0))
     rows = rows.withColumn("landed_price", landed)
     per_message = Window.partitionBy("notificationid")

@@ -56,7 +56,9 @@ def validate_messages(raw: DataFrame) -> DataFrame:
     reason = (F.when(body.isNull(), "null")
               .when(trimmed == "", "blank")
               .when(parse_document(body).isNull(), "invalid_json"))
-    return raw.select("message_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # A generator emits the row only when there is a reason; a filter on the reason would be
+    # pushed below the projection and parse every body a second time.
+    return raw.select("message_id", F.explode(F.array_compact(F.array(reason))).alias("reason"))
 
 
 def valid_messages(raw: DataFrame) -> DataFrame:
@@ -413,12 +415,14 @@ def buybox_price_gap(msgs: DataFrame) -> DataFrame:
                     _amounts("doc", f"{SUMMARY}.BuyBoxPrices", "$.LandedPrice.Amount"))
     per_message = msgs.select(_notification_id().alias("notificationid"),
                               lowest.alias("lowest"), buybox.alias("buybox"))
-    agg = (per_message.where(F.col("notificationid").isNotNull())
-           .groupBy("notificationid")
-           .agg(F.sum(F.coalesce(F.size("lowest"), F.lit(0))).alias("entries"),
+    # Groups are filtered after aggregation on aggregated values (non-NULL ids, entries), so
+    # no filter is pushed under the projection that parses the documents.
+    agg = (per_message.groupBy("notificationid")
+           .agg(F.count("notificationid").alias("ids"),
+                F.sum(F.coalesce(F.size("lowest"), F.lit(0))).alias("entries"),
                 F.min(F.array_min("lowest")).alias("lowest_landed"),
                 F.min(F.array_min("buybox")).alias("buybox_landed")))
-    return agg.where(F.col("entries") > 0).select(
+    return agg.where((F.col("ids") > 0) & (F.col("entries") > 0)).select(
         "notificationid", "lowest_landed", "buybox_landed",
         (F.col("buybox_landed") - F.col("lowest_landed")).alias("gap"))
 
@@ -447,17 +451,21 @@ def distinct_sellers_per_asin_approx(rows: DataFrame, lg_config_k: int = 14) ->
 
 def notification_delay_daily(msgs: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per event day: messages, greatest publish delay in whole seconds, late messages."""
-    parsed = msgs.where(F.col("doc").isNotNull()).select(
+    parsed = msgs.select(
+        F.col("doc").isNotNull().alias("valid"),
         _get("doc", "$.EventTime", "timestamp").alias("event"),
         _get("doc", f"{METADATA}.PublishTime", "timestamp").alias("publish"))
     delay = F.timestamp_diff("SECOND", F.col("event"), F.col("publish"))
     exact_micros = (F.unix_micros(F.col("publish").cast("timestamp"))
                     - F.unix_micros(F.col("event").cast("timestamp")))
     late = F.coalesce(exact_micros > late_after_seconds * 1_000_000, F.lit(False))
-    return parsed.groupBy(F.to_date("event").alias("day")).agg(
-        F.count(F.lit(1)).alias("messages"),
+    # Unparseable bodies are left out by counting only valid rows and dropping days with
+    # none afterwards; a filter on the document would parse every body twice.
+    per_day = parsed.groupBy(F.to_date("event").alias("day")).agg(
+        F.count_if("valid").alias("messages"),
         F.max(delay).alias("max_delay_seconds"),
         F.count_if(late).alias("late"))
+    return per_day.where(F.col("messages") > 0)
 
 
 def offer_counts_by_channel(msgs: DataFrame) -> DataFrame:
@@ -471,7 +479,7 @@ def offer_counts_by_channel(msgs: DataFrame) -> DataFrame:
         F.struct(F.lit("eligible").alias("kind"),
                  F.try_variant_get("doc", f"{SUMMARY}.NumberOfBuyBoxEligibleOffers",
                                    "variant").alias("list")))
-    tagged = msgs.where(F.col("doc").isNotNull()).select(F.inline(lists))
+    tagged = msgs.select(F.inline(lists))
     items = flatten_variant(tagged, F.col("list"), "item").drop("list")
     rows = items.select("kind",
                         json_text("item", "$.Condition").alias("condition"),
