@@ -15,7 +15,7 @@ from martkit.operators.history import scd2_snapshot
 from martkit.plans import offers as O
 from martkit.session import new_work_dir
 from martkit.sources.catalog import read_table
-from martkit.sources.tables import TableStore
+from martkit.sources.tables import TableStore, publish_view
 
 FIRST_RUN_AS_OF = datetime(2026, 7, 1)
 SECOND_RUN_AS_OF = datetime(2026, 7, 8)
@@ -187,19 +187,21 @@ VIEWS = {
 
 
 def refresh_offers_into(spark: SparkSession, raw: DataFrame, store: TableStore,
-                        as_of: datetime) -> DataFrame:
+                        as_of: datetime, full_refresh: bool = False) -> DataFrame:
     """One offer build: parse every body once into a stored Variant stage, publish the
     eleven views over it (temporary views named like the models), merge the stable-key
-    seller fact and advance its history. Returns one row per published view and stored
-    table with its row count (the counts run as one Spark job)."""
+    seller fact (rebuilt from scratch when ``full_refresh``) and advance its history.
+    Returns one row per published view and stored table with its row count (the counts run
+    as one Spark job)."""
     store.overwrite("bb_parsed", O.messages(raw))
     parsed = store.read("bb_parsed")
     published = []
     for name, view in VIEWS.items():
-        frame = view(parsed)
-        frame.createOrReplaceTempView(name)
-        published.append((name, "view", frame))
-    stable_merge_run(store, raw, as_of)
+        published.append((name, "view", publish_view(view(parsed), name)))
+    if full_refresh:
+        store.overwrite("fct_sellers", O.fct_sellers_stable(O.messages(raw), as_of))
+    else:
+        stable_merge_run(store, raw, as_of)
     _snapshot_fact(store, as_of)
     published += [("fct_sellers", "table", store.read("fct_sellers")),
                   ("scd_fct_sellers", "table", store.read("scd_fct_sellers"))]

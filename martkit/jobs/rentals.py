@@ -24,7 +24,7 @@ from martkit.operators.incremental import (
 from martkit.plans import rentals as R
 from martkit.session import new_work_dir
 from martkit.sources.catalog import load_calendar, read_table, table_path
-from martkit.sources.tables import TableStore
+from martkit.sources.tables import TableStore, publish_view
 
 FIRST_RUN_AS_OF = datetime(2026, 7, 1)
 SECOND_RUN_AS_OF = datetime(2026, 7, 8)
@@ -349,8 +349,8 @@ def refresh_rentals_into(spark: SparkSession, data_dir: str, store: TableStore,
     raw_listings = read_table(spark, data_dir, listings_table)
     listings = R.dim_listings_cleansed(R.src_listings(raw_listings))
     hosts = _hosts(spark, data_dir)
-    listings.createOrReplaceTempView("dim_listings_cleansed")
-    hosts.createOrReplaceTempView("dim_hosts_cleansed")
+    publish_view(listings, "dim_listings_cleansed")
+    publish_view(hosts, "dim_hosts_cleansed")
     raw_reviews = reviews if reviews is not None else read_table(spark, data_dir, "raw_reviews")
     load_reviews(store, raw_reviews, full_refresh)
     fct = store.read("fct_reviews")

@@ -95,3 +95,14 @@ class TableStore:
         target = self.version_path(name, version)
         df.write.mode("append").parquet(target)
         return target
+
+
+def publish_view(df: DataFrame, name: str, global_view: bool = False) -> DataFrame:
+    """Publish a query under ``name`` without storing rows: a temporary view for this
+    session, or a global temporary view (``global_temp.<name>``) shared by the sessions of
+    one application. Readers always see the current sources, as with a database view."""
+    if global_view:
+        df.createOrReplaceGlobalTempView(name)
+    else:
+        df.createOrReplaceTempView(name)
+    return df

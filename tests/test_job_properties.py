@@ -218,3 +218,19 @@ def test_refresh_rentals_publishes_when_checks_pass(spark, tmp_path):
     assert all(r["status"] == "pass" for r in report if r["blocking"])
     assert store.read("dim_listings_w_hosts").count() == 1
     assert store.read("mart_fullmoon_reviews").first()["is_full_moon"] == "full moon"
+
+
+def test_refresh_offers_rerun_changes_nothing(spark, data_dirs, tmp_path):
+    d = data_dirs["sf0.001"]
+    raw = spark.read.parquet(f"{d}/bb_raw.parquet")
+    store = TableStore(spark, str(tmp_path))
+    first = {r["name"]: r["rows"] for r in offers.refresh_offers_into(spark, raw, store, FIRST).collect()}
+    fact = sorted(store.read("fct_sellers").collect())
+    history = sorted(store.read("scd_fct_sellers").collect())
+    second = {r["name"]: r["rows"] for r in offers.refresh_offers_into(spark, raw, store, FIRST).collect()}
+    assert first == second
+    assert sorted(store.read("fct_sellers").collect()) == fact
+    assert sorted(store.read("scd_fct_sellers").collect()) == history
+    assert first["src_analysis"] == offers.src_analysis(spark, d).count()
+    assert first["src_offerchange"] == raw.count()
+    assert spark.table("src_ranking").count() == first["src_ranking"]
