@@ -8,6 +8,7 @@ from martkit.functions.columns import (
     nvl,
     parse_money,
     surrogate_key,
+    timestamp_literal,
     timestamp_text,
     trim_white_space,
 )
@@ -24,5 +25,5 @@ from martkit.functions.json import (
 __all__ = [
     "SURROGATE_KEY_NULL", "as_array", "as_text", "concat_key", "greatest_strict", "json_array",
     "json_field", "json_path", "json_text", "json_value", "nvl", "parse_document", "parse_money",
-    "surrogate_key", "timestamp_text", "trim_white_space",
+    "surrogate_key", "timestamp_literal", "timestamp_text", "trim_white_space",
 ]

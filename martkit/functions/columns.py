@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 # by the original pipelines, so it is kept verbatim).
 SURROGATE_KEY_NULL = "_dbt_utils_surrogate_key_null_"
 
-# How timestamps are printed before hashing.
-TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-
 # Characters treated as surrounding white space when trimming free text.
 WHITE_SPACE = " \t\n\r\f\u000b"
 
@@ -62,9 +59,30 @@ def greatest_strict(*cols: str | Column) -> Column:
     return F.when(all_present, F.greatest(*columns))
 
 
+def timestamp_literal(value, data_type: T.DataType | str = "timestamp_ntz") -> Column:
+    """A timestamp constant that means the same wall-clock time under any session or
+    machine time zone: ``datetime`` values are passed as text and cast, instead of being
+    converted through the local zone as ``lit(datetime)`` would."""
+    if isinstance(value, Column):
+        return value.cast(data_type)
+    if value is None:
+        return F.lit(None).cast(data_type)
+    if hasattr(value, "isoformat"):
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast(data_type)
+
+
 def timestamp_text(c: str | Column) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss.SSS`` (fixed millisecond digits)."""
-    return F.date_format(_col(c), TIMESTAMP_TEXT_FORMAT)
+    """A zone-less timestamp as ``yyyy-MM-dd HH:mm:ss.SSS`` (milliseconds, truncated).
+
+    Built from the timestamp's own text rather than ``date_format``, which passes the value
+    through the session time zone and shifts wall-clock times that fall in a
+    daylight-saving gap of that zone."""
+    text = _col(c).cast("timestamp_ntz").cast("string")
+    fraction = F.regexp_extract(text, r"\.([0-9]+)$", 1)
+    millis = F.substring(F.rpad(fraction, 3, "0"), 1, 3)
+    return F.when(text.isNotNull(),
+                  F.concat(F.substring(text, 1, 19), F.lit("."), millis))
 
 
 def as_text(c: str | Column, data_type: T.DataType | None = None) -> Column:

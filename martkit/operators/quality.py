@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martkit.functions.columns import timestamp_literal
+
 # ---------------------------------------------------------------------------------------
 # Row rules: reusable predicates that mark a failing row. Users register their own with
 # ``@row_rule("name")`` and run them beside the built-in checks.
@@ -116,10 +118,9 @@ def freshness(df: DataFrame, loaded_at: str, as_of: datetime,
               error_after: timedelta = timedelta(hours=24)) -> DataFrame:
     """Grade the newest row's age at ``as_of``: pass, warn (older than ``warn_after``) or
     error (older than ``error_after``, or no rows)."""
-    as_of_col = F.lit(as_of).cast(df.schema[loaded_at].dataType)
+    as_of_col = timestamp_literal(as_of, df.schema[loaded_at].dataType)
     newest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
-    age = (F.unix_micros(as_of_col.cast("timestamp")) -
-           F.unix_micros(F.col("max_loaded_at").cast("timestamp")))
+    age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), as_of_col)
     age_seconds = F.floor(age / F.lit(1_000_000)).cast("bigint")
     graded = newest.withColumn("age_seconds", age_seconds)
     status = (F.when(F.col("age_seconds").isNull(), "error")

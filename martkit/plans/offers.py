@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.columns import WHITE_SPACE, concat_key, timestamp_text
+from martkit.functions.columns import WHITE_SPACE, concat_key, timestamp_literal, timestamp_text
 from martkit.functions.json import json_array, json_field, json_text, parse_document
 from martkit.operators.incremental import merge_upsert
 from martkit.operators.nested import flatten_product, flatten_variant
@@ -358,7 +358,7 @@ def fct_sellers(msgs: DataFrame, as_of: datetime) -> DataFrame:
                      F.col("isfulfilledbyamazon").cast("string"), F.col("id").cast("string"))
     return numbered.select(
         "id", "eventtime", "sellerid", "isfeaturedmerchant", "isfulfilledbyamazon",
-        key.alias("surrogate_key"), F.lit(as_of).cast("timestamp_ntz").alias("updated_at"))
+        key.alias("surrogate_key"), timestamp_literal(as_of).alias("updated_at"))
 
 
 def stable_key(message_id: str = "message_id", offer_pos: str = "offer_pos") -> Column:
@@ -377,7 +377,7 @@ def fct_sellers_stable(msgs: DataFrame, as_of: datetime, first_id: int | Column
     return numbered.select(
         (F.col("_n") + first.cast("bigint")).alias("id"), "eventtime", "sellerid",
         "isfeaturedmerchant", "isfulfilledbyamazon", "surrogate_key",
-        F.lit(as_of).cast("timestamp_ntz").alias("updated_at"))
+        timestamp_literal(as_of).alias("updated_at"))
 
 
 def merge_seller_fact(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -456,8 +456,7 @@ def notification_delay_daily(msgs: DataFrame, late_after_seconds: int = 3600) ->
         _get("doc", "$.EventTime", "timestamp").alias("event"),
         _get("doc", f"{METADATA}.PublishTime", "timestamp").alias("publish"))
     delay = F.timestamp_diff("SECOND", F.col("event"), F.col("publish"))
-    exact_micros = (F.unix_micros(F.col("publish").cast("timestamp"))
-                    - F.unix_micros(F.col("event").cast("timestamp")))
+    exact_micros = F.timestamp_diff("MICROSECOND", F.col("event"), F.col("publish"))
     late = F.coalesce(exact_micros > late_after_seconds * 1_000_000, F.lit(False))
     # Unparseable bodies are left out by counting only valid rows and dropping days with
     # none afterwards; a filter on the document would parse every body twice.

@@ -88,3 +88,29 @@ def test_parse_document_handles_unusable_bodies(spark):
     # made-up bodies: padded, blank, truncated and NULL
     docs = _docs(spark, ['  {"a": 1}\n', "   ", '{"a": ', None, ""])
     assert [r["doc"] is None for r in docs.collect()] == [False, True, True, True, True]
+
+
+def test_timestamp_literal_ignores_session_time_zone(spark):
+    from martkit.functions import timestamp_literal
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        value = spark.range(1).select(timestamp_literal(dt.datetime(2026, 7, 1))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert value == dt.datetime(2026, 7, 1)
+
+
+def test_timestamp_text_is_zone_free(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    # 02:30 on 2024-03-10 does not exist in Los Angeles (clocks jump from 02:00 to 03:00)
+    rows = [(dt.datetime(2024, 3, 10, 2, 30, 0),), (dt.datetime(2024, 1, 2, 3, 4, 5, 123456),),
+            (dt.datetime(2024, 1, 2, 3, 4, 5, 100000),), (None,)]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame(rows, "ts timestamp_ntz")
+        got = [r[0] for r in df.select(timestamp_text("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == ["2024-03-10 02:30:00.000", "2024-01-02 03:04:05.123", "2024-01-02 03:04:05.100", None]
