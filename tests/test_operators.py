@@ -37,7 +37,7 @@ def _skewed(spark, n=3000):
     return spark.createDataFrame(rows, "id int, grp string, txt string, v int")
 
 
-@pytest.mark.parametrize("slices", [1, 3, 16])
+@pytest.mark.parametrize("slices", [None, 1, 3, 16])
 def test_number_rows_matches_window_row_number(spark, slices):
     df = _skewed(spark)
     order = [F.col("txt").desc_nulls_first(), F.col("v").asc(), F.col("id").asc()]
@@ -234,3 +234,23 @@ def test_user_row_rule(spark):
 
     df = spark.createDataFrame([("xa",), ("b",), (None,)], "s string")
     assert Q.rule_violations(df, "starts_with_x", "s").count() == 1
+
+
+def test_number_rows_with_slices_sized_by_aqe(spark):
+    df = _skewed(spark, 4000)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+                "spark.sql.shuffle.partitions": "64"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        numbered = number_rows(df, order, ["grp"], name="rn")
+        got = numbered.select("id", "rn").collect()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
+    assert sorted(got) == sorted(expected.select("id", "rn").collect())
