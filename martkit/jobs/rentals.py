@@ -333,6 +333,20 @@ def listing_state_as_of(spark: SparkSession, data_dir: str, at: datetime = STATE
         "valid_from", "valid_to")
 
 
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price changes between consecutive versions of the two-run listing history."""
+    return R.listing_price_changes(scd_raw_listings_second(spark, data_dir))
+
+
+def skipped_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of the next batch that the incremental review load skips (dated at or before
+    the loaded maximum and not already loaded), per day."""
+    fact = fct_reviews_first_load(spark, data_dir)
+    offered = read_table(spark, data_dir, "raw_reviews").unionByName(
+        read_table(spark, data_dir, "raw_reviews_next"))
+    return R.skipped_reviews(fact, R.src_reviews(offered))
+
+
 # -- daily refresh ------------------------------------------------------------------------
 def refresh_rentals_into(spark: SparkSession, data_dir: str, store: TableStore,
                          as_of: datetime, full_refresh: bool = False,

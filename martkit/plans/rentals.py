@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,6 +227,37 @@ def price_p99_approx(published: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count(price).alias("prices"))
 
 
+def listing_price_changes(history: DataFrame) -> DataFrame:
+    """Each change of a listing's parsed price between consecutive versions of its history:
+    the time the new version became valid, old and new price, and the difference. A window
+    per listing over its versions (a handful per listing, one per recorded change)."""
+    versions = history.select("id", "valid_from", "scd_id",
+                              parse_money(F.col("price")).alias("price"))
+    w = Window.partitionBy("id").orderBy(F.col("valid_from").asc_nulls_first(), "scd_id")
+    paired = versions.select("id", F.col("valid_from").alias("changed_at"),
+                             F.lag("price").over(w).alias("old_price"),
+                             F.col("price").alias("new_price"),
+                             F.lag("scd_id").over(w).alias("previous_version"))
+    changed = paired.where(F.col("previous_version").isNotNull()
+                           & ~F.col("old_price").eqNullSafe(F.col("new_price")))
+    return changed.select("id", "changed_at", "old_price", "new_price",
+                          (F.col("new_price") - F.col("old_price")).alias("change"))
+
+
+def skipped_reviews(fact: DataFrame, offered: DataFrame) -> DataFrame:
+    """Reviews with text that an incremental load skips because they are dated at or before
+    the fact's latest review (late or same-time arrivals), counted per review day. Rows
+    already in the fact are matched by ``review_id`` and left out. The bound is a scalar
+    subquery, so no join is needed to compare with it."""
+    bound = fact.agg(F.max("review_date")).scalar()
+    loaded = fact.select("review_id").distinct()
+    late = (fct_reviews(offered).where(F.col("review_date") <= bound)
+            .join(loaded, "review_id", "left_anti"))
+    return late.groupBy(F.to_date("review_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("skipped"),
+        F.count_if(F.col("review_date") == bound).alias("at_latest"))
+
+
 # -- checks -------------------------------------------------------------------------------
 def listing_checks(listings: DataFrame, hosts: DataFrame, fct: DataFrame,
                    published: DataFrame, raw_listings: DataFrame) -> list[Q.Check]:
