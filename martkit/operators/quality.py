@@ -9,7 +9,7 @@ checks contribute one counted row each.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
@@ -202,7 +202,6 @@ class Check:
     aggregate: Column | None = None
     blocking: bool = True
     limit: int | None = None
-    tags: dict = field(default_factory=dict)
 
 
 def _report_row(check: Check, failures: Column) -> list[Column]:

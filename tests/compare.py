@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL."""
+"""Helpers to compare Spark results with the same query written in DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it must return exactly the SQL's rows."""
+"""Every job that has DuckDB SQL beside it must return exactly the SQL's rows."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def job(name):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_dirs, name, dataset):
+def test_job_matches_duckdb_sql(spark, data_dirs, name, dataset):
     data_dir = data_dirs[dataset]
     df = job(name)(spark, data_dir)
     columns, expected = duckdb_rows(data_dir, (SQL_DIR / f"{name}.sql").read_text())
