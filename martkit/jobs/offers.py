@@ -160,6 +160,23 @@ def _snapshot_fact(store: TableStore, as_of: datetime) -> None:
     store.overwrite("scd_fct_sellers", history)
 
 
+def scd_fct_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of the seller fact keyed on its row number ``id``.
+
+    Each run snapshots the fact as that run numbers it: the first batch on 2026-07-01, then
+    both batches, numbered afresh, on 2026-07-08. (After an upsert the stored fact repeats
+    ids, which cannot key a history.) A row number whose offer changed is closed and
+    reopened; numbers absent from a build are closed at its run time."""
+    store = TableStore(spark, new_work_dir(spark, "scd_fct_sellers"))
+    for raw, as_of in ((_raw(spark, data_dir), FIRST_RUN_AS_OF),
+                       (_both(spark, data_dir), SECOND_RUN_AS_OF)):
+        store.overwrite("fct_sellers_build", O.fct_sellers(O.messages(raw), as_of))
+        history = scd2_snapshot(store.read("scd_fct_sellers"), store.read("fct_sellers_build"),
+                                "id", "updated_at", as_of)
+        store.overwrite("scd_fct_sellers", history)
+    return store.read("scd_fct_sellers")
+
+
 def scd_fct_sellers_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of the stable-key seller fact, snapshotted after each of its two runs."""
     store = TableStore(spark, new_work_dir(spark, "scd_fct_sellers"))

@@ -234,3 +234,15 @@ def test_refresh_offers_rerun_changes_nothing(spark, data_dirs, tmp_path):
     assert first["src_analysis"] == offers.src_analysis(spark, d).count()
     assert first["src_offerchange"] == raw.count()
     assert spark.table("src_ranking").count() == first["src_ranking"]
+
+
+def test_row_number_history_of_seller_fact(spark, data_dirs):
+    d = data_dirs["sf0.01"]
+    history = offers.scd_fct_sellers(spark, d)
+    first = offers.fct_sellers_first_load(spark, d)
+    assert history.where("valid_to IS NULL").groupBy("id").count().where("count > 1").count() == 0
+    # every first-run row number was re-stamped on the second run, so it is closed then
+    closed = history.where(F.col("valid_to") == F.lit("2026-07-08 00:00:00").cast("timestamp_ntz"))
+    assert closed.count() == first.count()
+    assert history.where("valid_to IS NULL").count() == \
+        offers.O.fct_sellers(offers.O.messages(offers._both(spark, d)), SECOND).count()
