@@ -74,3 +74,24 @@ def test_model_features_parse_each_body_once(spark, data_dirs):
 
     raw = spark.read.parquet(f"{data_dirs['sf0.001']}/bb_raw.parquet")
     assert plan_of(offer_features(raw)).count("parseJson") == 1
+
+
+def test_incremental_bound_reaches_the_scan(spark, tmp_path):
+    import datetime as dt
+
+    from martkit.operators.incremental import incremental_append
+    from martkit.sources.tables import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    source_path = str(tmp_path / "source")
+    spark.createDataFrame([(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2024, 2, 1))],
+                          "id int, ts timestamp_ntz").write.parquet(source_path)
+    source = spark.read.parquet(source_path)
+    incremental_append(store, "fact", source.where("id = 1"), "ts")
+    captured = []
+    original = store.append
+    store.append = lambda name, df: captured.append(df) or original(name, df)
+    incremental_append(store, "fact", source, "ts")
+    plan = plan_of(captured[0])
+    assert "GreaterThan(ts,2024-01-01T00:00)" in plan.replace(" ", "")
+    assert sorted(r["id"] for r in store.read("fact").collect()) == [1, 2]
