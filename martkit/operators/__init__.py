@@ -1,0 +1,26 @@
+"""Reusable DataFrame operators.
+
+* :mod:`~martkit.operators.nested`: lateral flattening of arrays and JSON lists, pairings.
+* :mod:`~martkit.operators.numbering`: skew-safe ``number_rows`` and ``global_row_id``.
+* :mod:`~martkit.operators.relational`: calendar flags and orphan detection.
+* :mod:`~martkit.operators.incremental`: schema-drift checks, cursor appends, keyed upserts.
+* :mod:`~martkit.operators.history`: type-2 snapshots and point-in-time reads.
+* :mod:`~martkit.operators.quality`: data-quality checks, row rules and fused check suites.
+"""
+
+from martkit.operators.history import scd2_snapshot, state_as_of
+from martkit.operators.incremental import (
+    check_schema,
+    incremental_append,
+    merge_upsert,
+    schema_changes,
+)
+from martkit.operators.nested import flatten, flatten_product, flatten_variant
+from martkit.operators.numbering import global_row_id, number_rows
+from martkit.operators.relational import flag_calendar, orphans
+
+__all__ = [
+    "check_schema", "flag_calendar", "flatten", "flatten_product", "flatten_variant",
+    "global_row_id", "incremental_append", "merge_upsert", "number_rows", "orphans",
+    "scd2_snapshot", "schema_changes", "state_as_of",
+]
