@@ -246,3 +246,21 @@ def test_row_number_history_of_seller_fact(spark, data_dirs):
     assert closed.count() == first.count()
     assert history.where("valid_to IS NULL").count() == \
         offers.O.fct_sellers(offers.O.messages(offers._both(spark, d)), SECOND).count()
+
+
+@pytest.mark.parametrize("name", ["src_ranking", "src_offers", "fct_sellers_first_load"])
+def test_results_do_not_depend_on_partitioning(spark, data_dirs, name):
+    d = data_dirs["sf0.01"]
+    job = getattr(offers, name)
+    results = []
+    for partitions in ("3", "11"):
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        try:
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(job(spark, d).collect())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+    if name == "src_ranking":
+        assert results[0] == results[1]          # same rows in the same delivered order
+    else:
+        assert sorted(results[0]) == sorted(results[1])
