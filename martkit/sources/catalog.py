@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Logical source names of the two projects and the table each one is stored as.
@@ -44,4 +45,11 @@ def load_calendar(spark: SparkSession, path: str) -> DataFrame:
                 .option("header", True).option("mode", "FAILFAST")
                 .option("dateFormat", "yyyy-MM-dd").csv(path))
     raw = spark.read.parquet(path)
-    return raw.select(raw["full_moon_date"].cast("date").alias("full_moon_date"))
+    column = raw["full_moon_date"]
+    if isinstance(raw.schema["full_moon_date"].dataType, T.DateType):
+        return raw.select(column)
+    parsed = F.try_to_date(column.cast("string"), F.lit("yyyy-MM-dd"))
+    checked = F.when(column.isNotNull() & parsed.isNull(),
+                     F.raise_error(F.concat(F.lit("unreadable calendar date: "),
+                                            column.cast("string")))).otherwise(parsed)
+    return raw.select(checked.cast("date").alias("full_moon_date"))
