@@ -45,9 +45,12 @@ def parse_money(c: str | Column, precision: int = 10, scale: int = 2,
     """
     text = trim_white_space(F.replace(_col(c), F.lit("$"), F.lit("")))
     target = f"decimal({precision},{scale})"
+    parsed = F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(target))
     if strict:
-        return text.cast(target)
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(target))
+        message = F.concat(F.lit("unreadable price: "), _col(c))
+        return F.when(_col(c).isNotNull() & parsed.isNull(), F.raise_error(message)) \
+            .otherwise(parsed).cast(target)
+    return parsed
 
 
 def greatest_strict(*cols: str | Column) -> Column:
