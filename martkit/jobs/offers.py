@@ -258,6 +258,12 @@ def buybox_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.buybox_price_gap(_msgs(spark, data_dir))
 
 
+def offer_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offer's landed price against the cheapest offer and the buy-box price of its
+    notification."""
+    return O.offer_price_position(_msgs(spark, data_dir))
+
+
 def daily_lowest_price_per_asin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers, distinct sellers and lowest price per product and event day."""
     return O.daily_lowest_price_per_asin(O.ranking_rows(_msgs(spark, data_dir)))

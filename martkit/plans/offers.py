@@ -427,6 +427,33 @@ def buybox_price_gap(msgs: DataFrame) -> DataFrame:
         (F.col("buybox_landed") - F.col("lowest_landed")).alias("gap"))
 
 
+def _landed(offer) -> Column:
+    """Listing price plus shipping of one offer (NULL when either is missing)."""
+    return (json_field(offer, "$.ListingPrice.Amount", "double")
+            + json_field(offer, "$.Shipping.Amount", "double"))
+
+
+def offer_price_position(msgs: DataFrame) -> DataFrame:
+    """Per offer: its landed price (listing + shipping), the cheapest landed price among the
+    offers of the same message, the message's buy-box landed price, how far the offer sits
+    above the cheapest, and whether it won.
+
+    The per-message minimum is taken over the offer list with higher-order functions before
+    the list is flattened, so there is no window or join, and re-delivered copies are
+    handled like any other message."""
+    cheapest = F.array_min(F.transform(json_array("doc", OFFERS), _landed))
+    buybox = F.array_min(_amounts("doc", f"{SUMMARY}.BuyBoxPrices", "$.LandedPrice.Amount"))
+    o = _offers(msgs, notificationid=_notification_id(), cheapest_landed=cheapest,
+                buybox_landed=buybox)
+    landed = _landed(F.col("offer"))
+    return o.select(
+        "notificationid",
+        json_text("offer", "$.SellerId").alias("sellerid"),
+        landed.alias("landed_price"), "cheapest_landed", "buybox_landed",
+        (landed - F.col("cheapest_landed")).alias("above_cheapest"),
+        _get("offer", "$.IsBuyBoxWinner", "boolean").alias("isbuyboxwinner"))
+
+
 def _event_day(text: Column) -> Column:
     return F.to_date(text.try_cast("timestamp_ntz"))
 

@@ -21,6 +21,7 @@ CROSS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
                                   "src_buyboxoffers", "offer_counts_by_channel",
                                   "buybox_price_gap", "notification_delay_daily",
                                   "validate_messages", "seller_win_rate", "src_ranking",
+                                  "offer_price_position",
                                   "src_offers", "daily_lowest_price_per_asin"])
 def test_offer_views_parse_each_body_once(spark, data_dirs, name):
     plan = plan_of(getattr(offers, name)(spark, data_dirs["sf0.001"]))
