@@ -259,7 +259,9 @@ def src_ranking(msgs: DataFrame, numeric_rating: bool = False, ordered: bool = T
     # Re-delivered copies tie on every key; offerid then orders them the same way in both
     # numberings.
     ties = [*ties, F.col("offerid").asc()]
-    ranked = number_rows(numbered, [*_criteria(numeric_rating), *ties], ["asin"], name="ranked")
+    # The input of the second numbering is the stored result of the first: cheap to re-read.
+    ranked = number_rows(numbered, [*_criteria(numeric_rating), *ties], ["asin"], name="ranked",
+                         persist_input=False)
     if ordered:
         ranked = ranked.orderBy(F.col("eventtime").asc_nulls_last(), *_criteria(numeric_rating),
                                 *ties)
