@@ -264,3 +264,10 @@ def test_results_do_not_depend_on_partitioning(spark, data_dirs, name):
         assert results[0] == results[1]          # same rows in the same delivered order
     else:
         assert sorted(results[0]) == sorted(results[1])
+
+
+def test_buybox_model_beats_the_majority_baseline_on_held_out_messages(spark, data_dirs):
+    report = {r["name"]: r["value"] for r in offers.buybox_winner_model(spark, data_dirs["sf0.01"]).collect()}
+    assert report["test_rows"] > 0 and report["train_rows"] > report["test_rows"]
+    assert report["test_auc"] > 0.7
+    assert report["test_accuracy"] >= report["test_majority_accuracy"]
