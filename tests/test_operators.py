@@ -254,3 +254,17 @@ def test_number_rows_with_slices_sized_by_aqe(spark):
             spark.conf.set(k, v)
     expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
     assert sorted(got) == sorted(expected.select("id", "rn").collect())
+
+
+def test_number_rows_splits_identical_copies_across_slices(spark):
+    # one message repeated a thousand times next to a few distinct rows
+    rows = [("m1", 0)] * 1000 + [("m2", i) for i in range(50)]
+    df = spark.createDataFrame(rows, "message string, pos int")
+    numbered = number_rows(df, [F.col("message").asc(), F.col("pos").asc()], ["message"],
+                           num_partitions=8)
+    got = sorted((r["message"], r["row_number"]) for r in numbered.collect())
+    assert got == sorted([("m1", i) for i in range(1, 1001)] + [("m2", i) for i in range(1, 51)])
+    spread = (df.withColumn("_r", F.monotonically_increasing_id())
+              .repartitionByRange(8, "message", "pos", "_r")
+              .where("message = 'm1'").select(F.spark_partition_id()).distinct().count())
+    assert spread > 1
