@@ -268,3 +268,18 @@ def test_number_rows_splits_identical_copies_across_slices(spark):
               .repartitionByRange(8, "message", "pos", "_r")
               .where("message = 'm1'").select(F.spark_partition_id()).distinct().count())
     assert spread > 1
+
+
+def test_flatten_variant_list_shapes(spark):
+    from martkit.functions import parse_document
+    from martkit.operators.nested import flatten_variant
+
+    bodies = ['[1, {"a": 2}, null]', '{"a": 1, "b": 2}', '"text"', "{}", "[]", "null", None]
+    df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    docs = df.select("i", parse_document("body").alias("v"))
+    flat = flatten_variant(docs, F.col("v"), "e", "pos")
+    got = sorted((r["i"], r["pos"], r["e"] is not None) for r in flat.collect())
+    # array: three elements (JSON null kept as an element); object, scalar, {}: one each
+    assert got == [(0, 0, True), (0, 1, True), (0, 2, True), (1, 0, True), (2, 0, True), (3, 0, True)]
+    strict = flatten_variant(docs, F.col("v"), "e", "pos", wrap_single=False)
+    assert sorted(r["i"] for r in strict.collect()) == [0, 0, 0]
