@@ -247,6 +247,16 @@ def buybox_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(_raw(spark, data_dir))
 
 
+def seller_flags_as_of(spark: SparkSession, data_dir: str,
+                       at: datetime = datetime(2026, 7, 3)) -> DataFrame:
+    """The stable-key seller fact as it stood at ``at``: the version of each offer valid at
+    that instant, from the seller history of both runs."""
+    from martkit.operators.history import state_as_of
+
+    history = scd_fct_sellers_stable(spark, data_dir)
+    return state_as_of(history, at).select(*O.FACT_COLUMNS, "valid_from", "valid_to")
+
+
 # -- analyses -----------------------------------------------------------------------------
 def seller_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers, wins and win rate per seller."""

@@ -271,3 +271,12 @@ def test_buybox_model_beats_the_majority_baseline_on_held_out_messages(spark, da
     assert report["test_rows"] > 0 and report["train_rows"] > report["test_rows"]
     assert report["test_auc"] > 0.7
     assert report["test_accuracy"] >= report["test_majority_accuracy"]
+
+
+def test_seller_flags_as_of_matches_the_first_run(spark, data_dirs):
+    d = data_dirs["sf0.01"]
+    state = offers.seller_flags_as_of(spark, d)
+    history = offers.scd_fct_sellers_stable(spark, d)
+    first_run = history.where(F.col("updated_at") == F.lit("2026-07-01 00:00:00").cast("timestamp_ntz"))
+    assert state.count() == first_run.count()
+    assert state.groupBy("surrogate_key").count().where("count > 1").count() == 0
