@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -61,3 +61,42 @@ def _join(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)
+
+
+_MADE: list[str] = []
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint root and read it back.
+
+    Cuts the lineage: later steps read the same rows even after executors are lost. The
+    folder stays until ``release`` is called with the returned table, or ``release_all``.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    _MADE.append(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the folders behind tables that ``store`` returned in this process.
+
+    Only for intermediate tables that no later action reads. Other files are left alone.
+    """
+    for table in tables:
+        files = table.inputFiles()
+        for path in [p for p in _MADE if any(p.split(":")[-1] in f for f in files)]:
+            _delete(table.sparkSession, path)
+
+
+def release_all(spark: SparkSession) -> None:
+    """Delete every folder that ``store`` made in this process, once their results are used."""
+    for path in list(_MADE):
+        _delete(spark, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _MADE.remove(path)
