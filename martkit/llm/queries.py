@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import language_id, mixing, quality, sharding, toxicity
+from martkit.llm import (language_id, language_model, mixing, quality, repeats, sharding,
+                         toxicity, unigrams)
 from martkit.llm.near_duplicates import near_duplicates
 
 
@@ -92,3 +93,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", "text")
     return near_duplicates(docs, similarity=0.8, shingle_words=4).withColumn(
         "kept", F.col("doc_id") == F.col("component_id"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unigram and language-model scores of every document; one fold in seven is held out."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    model = language_model.fit(docs.where(_fold(7) != 2))
+    base = unigrams.unigram_scores(docs, _fold(7) != 2)
+    return (base.join(language_model.score(docs, model, "score"), "doc_id")
+            .select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
+                    "train_tokens", "base_score", "score"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    cut = repeats.remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), 400)
+    lengths = F.transform("removed", lambda span: span["end"] - span["begin"])
+    return cut.select("doc_id", "n_bytes",
+                      F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b)
+                      .alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
