@@ -7,11 +7,13 @@ each result of a search.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (language_id, language_model, mixing, quality, repeats, sharding,
-                         toxicity, unigrams)
+from martkit.llm import (language_id, language_model, mixing, neighbours, quality, repeats,
+                         sharding, subwords, toxicity, unigrams)
 from martkit.llm.near_duplicates import near_duplicates
 
 
@@ -114,3 +116,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                       .alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest vectors by cosine for every fiftieth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of every document, its next best segmentations, and whether decoding restores it.
+
+    ``tokenizer_dir`` holds the vocabulary; it defaults to the variable TOKENIZER_DIR.
+    """
+    vocabulary = subwords.load_vocabulary(vocabulary_path(tokenizer_dir))
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    encoded = subwords.encode(docs, vocabulary, n=3).withColumn("ids", F.col("pieces"))
+    return subwords.decode(encoded, vocabulary).select(
+        "doc_id", F.size("ids").alias("n_pieces"), F.col("ids").alias("pieces"), "score",
+        "alternatives", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def vocabulary_path(tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
