@@ -34,6 +34,7 @@ class Vocabulary:
     ids: np.ndarray = field(init=False)
     seen: np.ndarray = field(init=False)
     longest: int = field(init=False)
+    by_text: dict[bytes, int] = field(init=False)
 
     def __post_init__(self) -> None:
         usable = [i for i, t in enumerate(self.texts) if t and np.isfinite(self.scores[i])]
@@ -46,6 +47,7 @@ class Vocabulary:
         self.seen = np.zeros(1 << 20, bool)
         self.seen[(keys >> np.uint64(44)).astype(np.int64)] = True
         self.longest = int(sizes.max())
+        self.by_text = {self.texts[i]: i for i in usable}
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``keys`` that hold a piece, and the piece ids."""
@@ -109,7 +111,8 @@ def _solve(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary:
             second[end, at] = np.maximum(second[end, at], np.where(better, old, score))
             best[end, at[better]] = score[better]
             piece[end, at[better]], width[end, at[better]] = ids[better], size
-    return best, piece, width, best - second
+    return best, piece, width, np.subtract(best, second, out=np.full_like(best, np.inf),
+                                            where=np.isfinite(second))
 
 
 _sums: dict[str, np.ndarray] = {}
@@ -136,6 +139,13 @@ def _edges(word: bytes, vocabulary: Vocabulary) -> list[list[tuple[int, int]]]:
     found: list[list[tuple[int, int]]] = [[] for _ in range(len(word) + 1)]
     for end, single in enumerate(vocabulary.byte_ids[data].tolist(), 1):
         found[end].append((end - 1, single))
+    if len(word) <= _SHORT:
+        for end in range(1, len(word) + 1):
+            for start in range(max(0, end - vocabulary.longest), end):
+                piece = vocabulary.by_text.get(word[start:end])
+                if piece is not None:
+                    found[end].append((start, piece))
+        return found
     for size in range(1, min(len(word), vocabulary.longest) + 1):
         starts = np.arange(len(word) - size + 1)
         for at, piece in zip(*(x.tolist() for x in vocabulary.find(
