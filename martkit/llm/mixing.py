@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.text import WORD
+from martkit.session import store
 
 _DRAWS_AT_ONCE = 4096
 _ROUNDS = 8
@@ -67,21 +68,17 @@ def _permuted(seed: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), F.col("block"), turn)
 
 
-def mix_sources(docs: DataFrame, block_words: int = 128, shards: int = 64, max_passes: int = 3,
-                seed: int = 17, docs_per_bucket: int = 20_000, keep: tuple[str, ...] = ()
-                ) -> DataFrame:
-    """Draw a mixture of ``docs`` (``doc_id``, ``text``, ``source``) with the weights above.
+def plan_mixture(docs: DataFrame, block_words: int = 128, shards: int = 64, max_passes: int = 3,
+                 seed: int = 17, docs_per_bucket: int = 2000) -> tuple[DataFrame, DataFrame]:
+    """What a mixture of ``docs`` (``doc_id``, ``text``, ``source``) takes, without the texts.
 
-    Returns one row for each document's part of each drawn block: ``shard``, ``source``,
-    ``draw``, ``block``, ``doc_id``, ``first_word``, ``n_words``, ``text`` and the columns in
-    ``keep``. A part's text keeps its white space, so adjoining parts restore the document.
-    Texts that are null, empty or blank have no words and no parts. Repeated rows count each
-    time. Reruns draw the same mix. Any number of rows may share a source: prefix sums run in
-    buckets of about ``docs_per_bucket`` documents. No document is used more than
-    ``max_passes`` times.
+    The first table has one row for each document's part of each drawn block: ``shard``,
+    ``source``, ``draw``, ``block``, ``doc_id``, ``place`` (a hash of the row), ``first_word`` and
+    ``n_words``. The second has ``doc_id``, ``source`` and ``size`` of every document. Any number
+    of rows may share a source: prefix sums run in buckets of about ``docs_per_bucket`` documents.
     """
-    sized = docs.select("doc_id", "source", "text", *keep, word_count(F.col("text")).alias("size"),
-                        F.xxhash64("doc_id", "text").alias("place"))
+    sized = store(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                              F.xxhash64("doc_id", "text").alias("place")), "sizes")
     counts = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs"))
     n_blocks = F.ceil(F.col("source_size") / block_words)
     targets = (source_targets(counts, max_passes)
@@ -94,7 +91,7 @@ def mix_sources(docs: DataFrame, block_words: int = 128, shards: int = 64, max_p
     # in its own bucket.
     buckets = counts.select("source", F.ceil(F.col("docs") / docs_per_bucket).alias("buckets"))
     placed = (sized.where("size > 0").join(buckets.withColumnRenamed("source", "named"),
-                         F.col("source").eqNullSafe(F.col("named"))).drop("named")
+                                           F.col("source").eqNullSafe(F.col("named"))).drop("named")
               .withColumn("bucket", F.pmod("place", F.col("buckets"))))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -111,15 +108,10 @@ def mix_sources(docs: DataFrame, block_words: int = 128, shards: int = 64, max_p
     last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
     cut_from = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     cut_to = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
-    whole_words = F.regexp_extract_all(
-        "text", F.lit(r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
-    parts = (streams.withColumn("words", whole_words)
-             .select("doc_id", "source", "words", *keep, "start", "size",
-                     F.explode(F.sequence(first, last)).alias("block"))
+    parts = (streams.select("doc_id", "source", "place", "start", "size",
+                            F.explode(F.sequence(first, last)).alias("block"))
              .withColumn("first_word", cut_from).withColumn("n_words", cut_to - cut_from)
-             .select("doc_id", "source", "block", "first_word", "n_words", *keep,
-                     F.array_join(F.slice("words", (F.col("first_word") + 1).cast("int"),
-                                          F.col("n_words").cast("int")), "").alias("text")))
+             .drop("start", "size"))
 
     # Draws are dealt out in runs, so that a large source does not grow out of one row.
     runs = (targets.where("n_draws > 0")
@@ -135,7 +127,32 @@ def mix_sources(docs: DataFrame, block_words: int = 128, shards: int = 64, max_p
                          .cast("int")))
     drawn = draws.select(F.col("source").alias("named"), _permuted(seed).alias("numbered"), "draw",
                          "shard")
-    return (parts.join(drawn, (F.col("block") == F.col("numbered"))
-                       & F.col("source").eqNullSafe(F.col("named")))
-            .select("shard", "source", "draw", "block", "doc_id", "first_word", "n_words", "text",
-                    *keep))
+    taken = (parts.join(drawn, (F.col("block") == F.col("numbered"))
+                        & F.col("source").eqNullSafe(F.col("named")))
+             .select("shard", "source", "draw", "block", "doc_id", "place", "first_word", "n_words"))
+    return taken, sized.drop("place")
+
+
+def mix_sources(docs: DataFrame, keep: tuple[str, ...] = (), **options: int) -> DataFrame:
+    """Draw a mixture of ``docs`` with the weights above; ``options`` are those of the plan.
+
+    Returns the plan's rows with ``text`` and the columns in ``keep``. A part's text keeps its
+    white space, so adjoining parts restore the document. Texts that are null, empty or blank have
+    no words and no parts. Reruns draw the same mix, and no document is used more often than
+    ``max_passes``. Rows that repeat both id and text are one document, drawn as often as it
+    is repeated.
+    """
+    taken, _ = plan_mixture(docs, **options)
+    whole_words = F.regexp_extract_all(
+        "text", F.lit(r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    # All parts of a document come together, so that its words are cut once.
+    parts = taken.groupBy("doc_id", "place").agg(F.collect_list(F.struct(
+        "shard", "source", "draw", "block", "first_word", "n_words")).alias("parts"))
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("place"), "text", *keep)
+    return (parts.join(texts.dropDuplicates(["doc_id", "place"]), ["doc_id", "place"])
+            .select("doc_id", *keep, "parts", whole_words.alias("words"))
+            .select("doc_id", *keep, "words", F.explode("parts").alias("part"))
+            .select("part.shard", "part.source", "part.draw", "part.block", "doc_id",
+                    "part.first_word", "part.n_words", *keep,
+                    F.array_join(F.slice("words", (F.col("part.first_word") + 1).cast("int"),
+                                         F.col("part.n_words").cast("int")), "").alias("text")))

@@ -2,8 +2,9 @@
 
 1. Every text becomes its set of hashed word shingles. The k smallest hashes are its sketch.
    Texts with equal sets form one class, and only classes go on.
-2. Inverted lists gather the classes that retain the same neighbouring hashes. A long list is
-   dealt at random into short ones; a class is in many lists, so it meets many partners.
+2. Inverted lists gather the classes that retain the same neighbouring hashes. In a list of up to
+   ``list_size`` classes all meet. A longer one is dealt at random into small parts, so that pairs
+   grow in line with its length; a class is in dozens of lists and meets other partners in each.
 3. The k smallest hashes of two sketches together are a sketch of the union. The share of them
    that both texts hold estimates the similarity and removes most pairs.
 4. The full sets decide. Each class first meets its best partners; pairs that are then still in
@@ -23,6 +24,7 @@ from martkit.llm.components import connected_components
 from martkit.llm.text import mix, pieces, words
 from martkit.session import release, store
 
+_DEALT = 4  # classes that meet in each part of a long list
 _ODD = [np.uint64(0x9E3779B97F4A7C15 + 2 * i * 0xC2B2AE3D27D4EB4F & 0xFFFFFFFFFFFFFFFF)
         for i in range(64)]
 
@@ -86,7 +88,8 @@ def _candidates(classes: DataFrame, k: int, similarity: float, list_size: int) -
                              .alias("member"),
                              F.explode(_list_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
     lengths = entries.groupBy("key").count().where("count > 1")
-    deal = F.pmod(F.xxhash64("key", "member.id"), F.ceil(F.col("count") / list_size))
+    parts = F.when(F.col("count") <= list_size, 1).otherwise(F.ceil(F.col("count") / _DEALT))
+    deal = F.pmod(F.xxhash64("key", "member.id"), parts)
     lists = (entries.join(lengths, "key").groupBy("key", deal.alias("part"))
              .agg(F.sort_array(F.collect_set("member")).alias("members")).where("size(members) > 1"))
     pairs = (lists.select(F.posexplode("members").alias("i", "low"), "members")

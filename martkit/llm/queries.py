@@ -28,9 +28,8 @@ def _fold(folds: int) -> Column:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mixture with source weights 1, 2, 3, ... takes from every document."""
-    docs = _documents(spark, data_dir).select("doc_id", "text", "source")
-    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    taken = (mixing.mix_sources(docs).groupBy("doc_id").agg(F.sum("n_words").alias("taken")))
+    parts, sized = mixing.plan_mixture(_documents(spark, data_dir).select("doc_id", "text", "source"))
+    taken = parts.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     targets = mixing.source_targets(sized).withColumnRenamed("source", "named")
     return (sized.join(targets, F.col("source").eqNullSafe(F.col("named")))
             .join(taken, "doc_id", "left")
