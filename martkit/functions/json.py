@@ -8,11 +8,12 @@ as a one-element array where a model expects a list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import WHITE_SPACE
 
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _INTEGRAL = {"int", "integer", "bigint", "long", "smallint", "tinyint"}
 
 
@@ -20,14 +21,36 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_MARK = "~end"
+
+
 def parse_document(body: str | Column, strict: bool = False) -> Column:
     """Parse JSON text into a variant after trimming surrounding white space.
 
-    NULL, blank and invalid bodies become a NULL document (or raise when ``strict``).
+    NULL and blank bodies become a NULL document. So does text that is not exactly one valid
+    document, such as two documents in a row, unless ``strict``, which raises instead. The
+    parser stops after the first value, so the body is read as the first element of a list that
+    ends in a mark; anything left over displaces the mark. Call :func:`accept_repeated_keys`
+    first where an object may repeat a key.
     """
     text = F.btrim(_col(body), F.lit(WHITE_SPACE))
     text = F.when(text != F.lit(""), text)
-    return F.parse_json(text) if strict else F.try_parse_json(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    bad = F.when(text.isNotNull(), F.raise_error(F.lit("not one valid JSON document"))) \
+        if strict else F.lit(None)
+
+    def first(whole: Column) -> Column:
+        alone = (F.try_variant_get(whole, F.lit("$[1]"), "string") == _MARK) \
+            & F.try_variant_get(whole, F.lit("$[2]"), "variant").isNull()
+        return F.when(alone, F.try_variant_get(whole, F.lit("$[0]"), "variant")).otherwise(bad)
+
+    # A lambda names the parsed list, so that it is parsed once although it is read three times.
+    return F.transform(F.array(listed), first)[0]
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let this session parse objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def json_path(*keys: str) -> str:
@@ -43,27 +66,32 @@ def json_value(doc: str | Column, path: str = "$") -> Column:
 def json_field(doc: str | Column, path: str, data_type: str) -> Column:
     """Read one leaf with a target type.
 
-    Missing keys, JSON null and values of the wrong kind give NULL. ``string`` keeps a JSON
-    string's value and renders other scalars as their JSON text (``24.5`` -> ``'24.5'``).
-    Numbers and numeric text convert to numeric types; integral types round half away from
-    zero (``24.5`` -> 25) instead of truncating. Booleans accept JSON booleans and the exact
-    texts ``true``/``false``; anything else is NULL. Timestamps read ISO text; a zone suffix is dropped, not applied.
+    Missing keys, JSON null and values of the wrong kind give NULL. ``string`` is
+    :func:`json_text`. Numbers and plain decimal text convert to numeric types; integral types
+    round half away from zero (``24.5`` -> 25) instead of truncating. Booleans accept JSON
+    booleans and the exact texts ``true``/``false``. Timestamps read ISO text; a zone suffix is
+    dropped, not applied.
     """
     base = data_type.strip().lower()
+    if base == "string":
+        return json_text(doc, path)
+    if base == "timestamp":
+        return F.try_variant_get(_col(doc), path, "timestamp_ntz")
+    text = F.try_variant_get(_col(doc), path, "string")
     if base == "boolean":
-        text = F.try_variant_get(_col(doc), path, "string")
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
-    if base in _INTEGRAL:
-        rounded = F.try_variant_get(_col(doc), path, "decimal(38,0)")
-        return rounded.try_cast(base)
-    if base == "timestamp":
-        base = "timestamp_ntz"
-    return F.try_variant_get(_col(doc), path, base)
+    number = F.when(text.rlike(_NUMBER), text)
+    return (number.try_cast("decimal(38,0)") if base in _INTEGRAL else number).try_cast(base)
 
 
 def json_text(doc: str | Column, path: str) -> Column:
-    """A leaf as text: a string's value, or another value's JSON text."""
-    return F.try_variant_get(_col(doc), path, "string")
+    """A scalar as text: a string's value, or the text of a number or boolean.
+
+    Objects, lists and JSON null give NULL. Numbers are kept by value, so ``24.0`` reads ``24``.
+    """
+    text = F.try_variant_get(_col(doc), path, "string")
+    kind = F.schema_of_variant(F.try_variant_get(_col(doc), path, "variant"))
+    return F.when(~text.rlike(r"^[\[{]") | (kind == "STRING"), text)
 
 
 def as_array(value: str | Column) -> Column:

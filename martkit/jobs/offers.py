@@ -133,11 +133,10 @@ def fct_sellers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("fct_sellers")
 
 
-def stable_merge_run(store: TableStore, raw: DataFrame, as_of: datetime) -> None:
+def stable_merge_run(store: TableStore, msgs: DataFrame, as_of: datetime) -> None:
     """One run of the stable-key seller fact: insert new keys, update flags of known ones.
     New ids continue after the stored maximum, so ids stay unique."""
     target = store.read("fct_sellers")
-    msgs = O.messages(raw)
     if target is None:
         store.overwrite("fct_sellers", O.fct_sellers_stable(msgs, as_of))
         return
@@ -149,8 +148,8 @@ def stable_merge_run(store: TableStore, raw: DataFrame, as_of: datetime) -> None
 def fct_sellers_stable_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller fact keyed on delivery id and offer position over two runs."""
     store = TableStore(spark, new_work_dir(spark, "fct_sellers_stable"))
-    stable_merge_run(store, _raw(spark, data_dir), FIRST_RUN_AS_OF)
-    stable_merge_run(store, _both(spark, data_dir), SECOND_RUN_AS_OF)
+    stable_merge_run(store, O.messages(_raw(spark, data_dir)), FIRST_RUN_AS_OF)
+    stable_merge_run(store, O.messages(_both(spark, data_dir)), SECOND_RUN_AS_OF)
     return store.read("fct_sellers")
 
 
@@ -180,9 +179,9 @@ def scd_fct_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd_fct_sellers_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of the stable-key seller fact, snapshotted after each of its two runs."""
     store = TableStore(spark, new_work_dir(spark, "scd_fct_sellers"))
-    stable_merge_run(store, _raw(spark, data_dir), FIRST_RUN_AS_OF)
+    stable_merge_run(store, O.messages(_raw(spark, data_dir)), FIRST_RUN_AS_OF)
     _snapshot_fact(store, FIRST_RUN_AS_OF)
-    stable_merge_run(store, _both(spark, data_dir), SECOND_RUN_AS_OF)
+    stable_merge_run(store, O.messages(_both(spark, data_dir)), SECOND_RUN_AS_OF)
     _snapshot_fact(store, SECOND_RUN_AS_OF)
     return store.read("scd_fct_sellers")
 
@@ -205,20 +204,23 @@ VIEWS = {
 
 def refresh_offers_into(spark: SparkSession, raw: DataFrame, store: TableStore,
                         as_of: datetime, full_refresh: bool = False) -> DataFrame:
-    """One offer build: parse every body once into a stored Variant stage, publish the
+    """One offer build: parse every body once into a stored Variant stage, put the ids of
+    unusable bodies with the reason into ``bb_quarantine``, publish the
     eleven views over it (temporary views named like the models), merge the stable-key
     seller fact (rebuilt from scratch when ``full_refresh``) and advance its history.
     Returns one row per published view and stored table with its row count (the counts run
     as one Spark job)."""
-    store.overwrite("bb_parsed", O.messages(raw))
-    parsed = store.read("bb_parsed")
+    store.overwrite("bb_parsed", O.checked_messages(raw))
+    stage = store.read("bb_parsed")
+    store.overwrite("bb_quarantine", stage.where("reason is not null").select("message_id", "reason"))
+    parsed = stage.drop("reason")
     published = []
     for name, view in VIEWS.items():
         published.append((name, "view", publish_view(view(parsed), name)))
     if full_refresh:
-        store.overwrite("fct_sellers", O.fct_sellers_stable(O.messages(raw), as_of))
+        store.overwrite("fct_sellers", O.fct_sellers_stable(parsed, as_of))
     else:
-        stable_merge_run(store, raw, as_of)
+        stable_merge_run(store, parsed, as_of)
     _snapshot_fact(store, as_of)
     published += [("fct_sellers", "table", store.read("fct_sellers")),
                   ("scd_fct_sellers", "table", store.read("scd_fct_sellers"))]

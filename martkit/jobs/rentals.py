@@ -133,10 +133,7 @@ def review_schema_drift(source_reviews: DataFrame, target_fact: DataFrame) -> Da
 
 def check_review_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift between the review source and the stored fact (empty: load may run)."""
-    store = TableStore(spark, new_work_dir(spark, "fct_reviews"))
-    incremental_append(store, "fct_reviews", _fct(spark, data_dir), "review_date")
-    return review_schema_drift(read_table(spark, data_dir, "raw_reviews"),
-                               store.read("fct_reviews"))
+    return review_schema_drift(read_table(spark, data_dir, "raw_reviews"), _fct(spark, data_dir))
 
 
 def mart_fullmoon_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,10 +338,8 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews of the next batch that the incremental review load skips (dated at or before
     the loaded maximum and not already loaded), per day."""
-    fact = fct_reviews_first_load(spark, data_dir)
-    offered = read_table(spark, data_dir, "raw_reviews").unionByName(
-        read_table(spark, data_dir, "raw_reviews_next"))
-    return R.skipped_reviews(fact, R.src_reviews(offered))
+    return R.skipped_reviews(R.src_reviews(read_table(spark, data_dir, "raw_reviews")),
+                             R.src_reviews(read_table(spark, data_dir, "raw_reviews_next")))
 
 
 # -- daily refresh ------------------------------------------------------------------------

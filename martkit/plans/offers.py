@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import WHITE_SPACE, concat_key, timestamp_literal, timestamp_text
-from martkit.functions.json import json_array, json_field, json_text, parse_document
+from martkit.functions.json import (accept_repeated_keys, json_array, json_field, json_text,
+                                    parse_document)
 from martkit.operators.incremental import merge_upsert
 from martkit.operators.nested import flatten_product, flatten_variant
 from martkit.operators.numbering import global_row_id, number_rows
@@ -30,27 +31,27 @@ SELLER_FLAGS = ["isfeaturedmerchant", "isfulfilledbyamazon"]
 
 
 # -- parsing ------------------------------------------------------------------------------
-def spread(raw: DataFrame) -> DataFrame:
-    """Spread a batch read from very few files over the cluster's cores before the costly
-    JSON parse. Large inputs already arrive in many splits and are left as they are, so this
-    never adds a shuffle at scale; streams are left alone."""
-    if raw.isStreaming:
-        return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
-    return raw
-
-
 def messages(raw: DataFrame, strict: bool = False) -> DataFrame:
     """``message_id`` and the parsed document ``doc`` (NULL for NULL, blank or invalid
     bodies unless ``strict``). Every row counts, re-deliveries too."""
-    return spread(raw).select("message_id", parse_document("message_body", strict).alias("doc"))
+    accept_repeated_keys(raw.sparkSession)
+    return raw.select("message_id", parse_document("message_body", strict).alias("doc"))
+
+
+def checked_messages(raw: DataFrame) -> DataFrame:
+    """:func:`messages` with the ``reason`` why a body cannot be used, else NULL."""
+    accept_repeated_keys(raw.sparkSession)
+    parsed = raw.select("message_id", "message_body", parse_document("message_body").alias("doc"))
+    body = F.col("message_body")
+    return parsed.select("message_id", "doc", F.when(body.isNull(), "null")
+                         .when(F.btrim(body, F.lit(WHITE_SPACE)) == "", "blank")
+                         .when(F.col("doc").isNull(), "invalid_json").alias("reason"))
 
 
 def validate_messages(raw: DataFrame) -> DataFrame:
     """Rows whose body cannot be used, with the reason: ``null``, ``blank`` (empty or only
     white space) or ``invalid_json`` (not one valid JSON document once trimmed)."""
+    accept_repeated_keys(raw.sparkSession)
     body = F.col("message_body")
     trimmed = F.btrim(body, F.lit(WHITE_SPACE))
     reason = (F.when(body.isNull(), "null")
@@ -63,6 +64,7 @@ def validate_messages(raw: DataFrame) -> DataFrame:
 
 def valid_messages(raw: DataFrame) -> DataFrame:
     """Rows whose body parses; they pass on unchanged."""
+    accept_repeated_keys(raw.sparkSession)
     return raw.where(parse_document("message_body").isNotNull())
 
 
@@ -473,7 +475,9 @@ def distinct_sellers_per_asin_approx(rows: DataFrame, lg_config_k: int = 14) ->
     aggregation before the shuffle, bounded memory per product). Small products are counted
     exactly: the sketch keeps exact hash lists until it grows; large ones have a relative
     standard error of about 1.04 / sqrt(2 ** lg_config_k) (0.8% at the default)."""
-    sketch = F.hll_sketch_agg(F.col("sellerid"), lg_config_k)
+    # Sketches skip empty text, so an empty seller id is counted by its hash.
+    seller = F.when(F.col("sellerid").isNotNull(), F.xxhash64("sellerid"))
+    sketch = F.hll_sketch_agg(seller, lg_config_k)
     return rows.groupBy("asin").agg(
         F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("approx_sellers"))
 

@@ -244,15 +244,18 @@ def listing_price_changes(history: DataFrame) -> DataFrame:
                           (F.col("new_price") - F.col("old_price")).alias("change"))
 
 
-def skipped_reviews(fact: DataFrame, offered: DataFrame) -> DataFrame:
+def skipped_reviews(loaded: DataFrame, offered: DataFrame) -> DataFrame:
     """Reviews with text that an incremental load skips because they are dated at or before
-    the fact's latest review (late or same-time arrivals), counted per review day. Rows
-    already in the fact are matched by ``review_id`` and left out. The bound is a scalar
-    subquery, so no join is needed to compare with it."""
-    bound = fact.agg(F.max("review_date")).scalar()
-    loaded = fact.select("review_id").distinct()
-    late = (fct_reviews(offered).where(F.col("review_date") <= bound)
-            .join(loaded, "review_id", "left_anti"))
+    the latest loaded review (late or same-time arrivals), counted per review day. Rows that
+    were loaded already are matched by ``review_id`` and left out. Both inputs are staged
+    reviews. Only loaded reviews that share a listing and time with a late one are hashed."""
+    bound = loaded.where(F.col("review_text").isNotNull()).agg(F.max("review_date")).scalar()
+    early = offered.where(F.col("review_date") <= bound)
+    spots = early.select(F.col("listing_id").alias("_listing"), F.col("review_date").alias("_date"))
+    again = loaded.join(spots, (F.col("review_date") == F.col("_date"))
+                        & F.col("listing_id").eqNullSafe(F.col("_listing")), "left_semi")
+    late = fct_reviews(early).join(fct_reviews(again).select("review_id").distinct(), "review_id",
+                                   "left_anti")
     return late.groupBy(F.to_date("review_date").alias("day")).agg(
         F.count(F.lit(1)).alias("skipped"),
         F.count_if(F.col("review_date") == bound).alias("at_latest"))

@@ -37,19 +37,11 @@ def load_calendar(spark: SparkSession, path: str) -> DataFrame:
     """Load the full-moon calendar as one typed ``full_moon_date`` column.
 
     CSV seeds are read with a declared schema in FAILFAST mode, so an unreadable date stops
-    the load instead of silently becoming NULL. Parquet calendars are cast to ``date`` with
-    ANSI casts, which fail the same way. No row is dropped, deduplicated or added.
+    the load instead of silently becoming NULL. Parquet calendars are read with the same schema,
+    so a column of another type fails the load too. No row is dropped, deduplicated or added.
     """
     if path.lower().endswith(".csv"):
         return (spark.read.schema(CALENDAR_SCHEMA)
                 .option("header", True).option("mode", "FAILFAST")
                 .option("dateFormat", "yyyy-MM-dd").csv(path))
-    raw = spark.read.parquet(path)
-    column = raw["full_moon_date"]
-    if isinstance(raw.schema["full_moon_date"].dataType, T.DateType):
-        return raw.select(column)
-    parsed = F.try_to_date(column.cast("string"), F.lit("yyyy-MM-dd"))
-    checked = F.when(column.isNotNull() & parsed.isNull(),
-                     F.raise_error(F.concat(F.lit("unreadable calendar date: "),
-                                            column.cast("string")))).otherwise(parsed)
-    return raw.select(checked.cast("date").alias("full_moon_date"))
+    return spark.read.schema(CALENDAR_SCHEMA).parquet(path)

@@ -81,7 +81,7 @@ def test_json_field_types(spark):
     assert row["b_text"] == "true" and row["t_bool"] is True and row["x_bool"] is None
     assert row["wrong_case"] is None and row["s"] == 1.0
     assert row["ts"] == dt.datetime(2025, 1, 5, 20, 33, 29, 348000)
-    assert row["o"] == '{"k":2}'
+    assert row["o"] is None
 
 
 def test_parse_document_handles_unusable_bodies(spark):
@@ -114,3 +114,40 @@ def test_timestamp_text_is_zone_free(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == ["2024-03-10 02:30:00.000", "2024-01-02 03:04:05.123", "2024-01-02 03:04:05.100", None]
+
+
+def test_only_one_whole_document_is_valid(spark):
+    from martkit.plans.offers import messages, src_offerchange, validate_messages
+
+    def body(asin):
+        return ('{"Payload": {"AnyOfferChangedNotification": {"OfferChangeTrigger": {"ASIN": "%s"}}}}'
+                % asin)
+
+    # made-up bodies: left-over text, two documents glued together, a repeated key
+    bodies = {"good": body("A"), "text": body("A") + " garbage", "glued": body("A") + body("B"),
+              "brace": body("A") + "}", "comma": body("A") + ",", "listed": body("A") + ',"~end"',
+              "repeat": '{"a": 1, ' + body("A")[1:-1] + ', "a": 2}', "null": "null"}
+    raw = spark.createDataFrame(list(bodies.items()), "message_id string, message_body string")
+    bad = {r["message_id"] for r in validate_messages(raw).collect()}
+    assert bad == {"text", "glued", "brace", "comma", "listed"}
+    docs = messages(raw)
+    assert {r["message_id"] for r in docs.where("doc is not null").collect()} == set(bodies) - bad
+    assert [r["asin"] for r in src_offerchange(docs).where("asin is not null").collect()] == ["A", "A"]
+
+
+def test_values_of_the_wrong_kind_are_null(spark):
+    doc = '{"t": true, "n": "NaN", "i": "Infinity", "d": "12.5d", "p": "12.5", "o": {}, "s": "{x"}'
+    row = _docs(spark, [doc]).select(
+        *[json_field("doc", f"$.{k}", "double").alias(k) for k in "tnidpo"],
+        json_text("doc", "$.o").alias("o_text"), json_text("doc", "$.s").alias("s_text")).first()
+    assert row.asDict() == {"t": None, "n": None, "i": None, "d": None, "p": 12.5, "o": None,
+                            "o_text": None, "s_text": "{x"}
+
+
+def test_an_empty_seller_id_is_a_seller(spark):
+    from martkit.plans.offers import distinct_sellers_per_asin_approx
+
+    rows = spark.createDataFrame([("a", ""), ("b", None), ("c", ""), ("c", "x"), ("c", "x")],
+                                 "asin string, sellerid string")
+    found = {r["asin"]: r["approx_sellers"] for r in distinct_sellers_per_asin_approx(rows).collect()}
+    assert found == {"a": 1.0, "b": 0.0, "c": 2.0}

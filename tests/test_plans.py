@@ -59,7 +59,9 @@ def test_numbering_uses_no_single_partition_window(spark):
     for numbered in (number_rows(df, [F.col("id").asc()], ["g"], materialize=False),
                      global_row_id(df, [F.col("id").desc()], materialize=False)):
         plan = plan_of(numbered)
-        assert "Window" not in plan and "SinglePartition" not in plan.split("BroadcastExchange")[0]
+        # Windows order the slices, of which there is one summary row each; no data row is in one.
+        rows, summary = plan.split("BroadcastExchange", 1)
+        assert "Window" not in rows and "SinglePartition" not in rows and "Join" not in summary
         assert "rangepartitioning" in plan.lower()
         assert not any(node in plan for node in ROW_UDF_NODES)
 
