@@ -20,7 +20,7 @@ _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_powers = {"n": 0}
+_powers = {"n": -1}
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20
