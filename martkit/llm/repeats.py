@@ -25,7 +25,6 @@ from martkit.llm.text import pieces, span_hashes, utf8
 from martkit.session import release, store
 
 _GRAM = 32
-_DENSE = 92
 _BLOCK = 1 << 20
 
 
@@ -49,8 +48,9 @@ def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
         chosen.append((low & np.uint64((1 << 23) - 1)).astype(np.int64) + begin)
     at = np.unique(np.concatenate(chosen))
     same = hashes[at[1:]] == hashes[at[:-1]]
-    near = same & (np.diff(at) <= _DENSE)
-    cell = at // _DENSE
+    dense_gap = max(window // 4, 1)  # short enough that every window keeps one of them
+    near = same & (np.diff(at) <= dense_gap)
+    cell = at // dense_gap
     dense = np.zeros(len(at), bool)
     dense[1:-1] = near[:-1] & near[1:] & (cell[1:-1] == cell[:-2])
     return at[~dense]

@@ -162,20 +162,23 @@ def n_best(word: bytes, vocabulary: Vocabulary, n: int) -> list[tuple[float, lis
         ahead.append(max(ahead[start] + scores[piece] for start, piece in edges[end]))
     found: list[tuple[float, list[int]]] = []
     count = 0
-    queue: list = [(-ahead[-1], 0, len(word), 0.0, None)]
+    # Among equal scores the search goes on where it is furthest, or a long run of one character
+    # with its countless equal segmentations would never end.
+    queue: list = [(-ahead[-1], len(word), 0, 0.0, None)]
     while queue and len(found) < n:
-        cost, _, end, behind, path = heapq.heappop(queue)
+        _, end, _, behind, path = heapq.heappop(queue)
         if not end:
             ids = []
             while path:
                 piece, path = path
                 ids.append(piece)
-            found.append((-cost, ids))
+            found.append((float(behind), ids))
             continue
         for start, piece in edges[end]:
             total = behind + scores[piece]
             count += 1
-            heapq.heappush(queue, (-(ahead[start] + total), count, start, total, (piece, path)))
+            heapq.heappush(queue, (-round(ahead[start] + total, 6), start, count, total,
+                                   (piece, path)))
     return found
 
 

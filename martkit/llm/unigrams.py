@@ -35,7 +35,7 @@ def _word_rows(docs: DataFrame, common: np.ndarray, log_counts: np.ndarray) -> D
                 [batch.column("doc_id"), batch.column("train"),
                  pa.array(np.bincount(row, minlength=n).astype(np.int64) + 1),
                  pa.array(np.bincount(row[known], minlength=n).astype(np.int64)),
-                 pa.array(np.bincount(row, value, n)), others],
+                 pa.array(np.bincount(row, value, n).astype(np.float64)), others],
                 ["doc_id", "train", "n_tokens", "n_common", "log_sum", "others"])
 
     return docs.mapInArrow(counted, "doc_id long, train boolean, n_tokens long, n_common long, "
