@@ -91,14 +91,17 @@ def fit(docs: DataFrame, texts_per_language: int = 400, centroids: int = 3,
     """Learn from ``text`` and ``lang`` of a bounded sample: ``texts_per_language`` at most.
 
     Rows with a null in either column are left out. The sample is drawn by a hash of the text,
-    so repeats of one text are drawn together. A text is rejected if its cosine is below
+    and repeats of one text count once. A text is rejected if its cosine is below
     ``reject_share`` times the lowest one among the training texts.
     """
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    counts = labelled.groupBy("lang").count()
-    chance = F.lit(1.5 * texts_per_language) / F.col("count")
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = _prepared(labelled.join(counts, "lang").where(draw < chance).select("text", "lang"))
+    counts = labelled.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    chance = F.lit(1.5 * texts_per_language) / F.col("texts")
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
+    # One row for each language, of which the model holds centroids anyway.
+    sample = _prepared(labelled.join(F.broadcast(counts), "lang").where(draw < chance)
+                       .select("text", "lang").distinct())
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1 << 20):
