@@ -5,10 +5,12 @@
 2. Inverted lists gather the classes that retain the same neighbouring hashes. In a list of up to
    ``list_size`` classes all meet. A longer one is dealt at random into small parts, so that pairs
    grow in line with its length; a class is in dozens of lists and meets other partners in each.
+   Once the first links are known, long lists are dealt again to let different groups meet, with
+   a few classes standing for each group.
 3. The k smallest hashes of two sketches together are a sketch of the union. The share of them
    that both texts hold estimates the similarity and removes most pairs.
-4. The full sets decide. Each class first meets its best partners; pairs that are then still in
-   different groups are all compared.
+4. The full sets decide. Each class is first compared with its best partners; pairs that are then
+   still in different groups are all compared.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from martkit.llm.components import connected_components
 from martkit.llm.text import mix, pieces, words
 from martkit.session import release, store
 
-_DEALT = 4  # classes that meet in each part of a long list
+_DEALT = 4  # classes that first meet in each part of a long list
+_SEATS = 4  # classes that stand for a group in a long list
 _ODD = [np.uint64(0x9E3779B97F4A7C15 + 2 * i * 0xC2B2AE3D27D4EB4F & 0xFFFFFFFFFFFFFFFF)
         for i in range(64)]
 
@@ -82,20 +85,47 @@ def _list_keys(sketch: Column, n: Column) -> Column:
                     lambda key: key.isNotNull())
 
 
-def _candidates(classes: DataFrame, k: int, similarity: float, list_size: int) -> DataFrame:
-    """Pairs ``a`` > ``b`` of classes that the union sketch finds similar, with the estimate."""
-    entries = classes.select(F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
-                             .alias("member"),
-                             F.explode(_list_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
-    lengths = entries.groupBy("key").count().where("count > 1")
-    parts = F.when(F.col("count") <= list_size, 1).otherwise(F.ceil(F.col("count") / _DEALT))
-    deal = F.pmod(F.xxhash64("key", "member.id"), parts)
-    lists = (entries.join(lengths, "key").groupBy("key", deal.alias("part"))
-             .agg(F.sort_array(F.collect_set("member")).alias("members")).where("size(members) > 1"))
-    pairs = (lists.select(F.posexplode("members").alias("i", "low"), "members")
-             .select("low", F.explode(F.slice("members", F.col("i") + 2, F.size("members")))
-                     .alias("high"))
-             .where(F.least("low.n", "high.n") >= similarity * F.greatest("low.n", "high.n"))
+def _shared_lists(classes: DataFrame) -> DataFrame:
+    """``key``, ``id``, ``n`` and the list's length for each class in a list of two or more."""
+    entries = classes.select(F.explode(_list_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"),
+                             F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "copies")
+    return entries.join(entries.groupBy("key").count().where("count > 1"), "key")
+
+
+def _representatives(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Up to ``_SEATS`` classes of each group in every list that still holds several groups.
+
+    Those with the most copies come first: variants resemble the text that they were made from,
+    and that is often the one copied most.
+    """
+    draw = F.xxhash64("key", "id")
+    seated = (lists.join(groups.toDF("id", "group"), "id", "left")
+              .groupBy("key", F.coalesce("group", "id").alias("group"),
+                       F.pmod(draw, F.lit(_SEATS)).alias("seat"))
+              .agg(F.min(F.struct(-F.col("copies"), draw, "id", "n")).alias("first"))
+              .select("key", "group", "first.id", "first.n"))
+    several = (seated.groupBy("key").agg(F.count("*").alias("count"), F.min("group").alias("low"),
+                                         F.max("group").alias("high"))
+               .where("low < high").select("key", "count"))
+    return seated.join(several, "key")
+
+
+def _meetings(lists: DataFrame, list_size: int, dealt: int) -> DataFrame:
+    """Pairs of different groups that meet in a list, or in one random part of a long list."""
+    parts = F.when(F.col("count") <= list_size, 1).otherwise(F.ceil(F.col("count") / dealt))
+    tables = (lists.groupBy("key", F.pmod(F.xxhash64("id", "key", "count"), parts).alias("part"))
+              .agg(F.sort_array(F.collect_set(F.struct("id", "n", "group"))).alias("members"))
+              .where("size(members) > 1"))
+    return (tables.select(F.posexplode("members").alias("i", "low"), "members")
+            .select("low", F.explode(F.slice("members", F.col("i") + 2, F.size("members")))
+                    .alias("high"))
+            .where("low.group <> high.group")
+            .select(F.struct("low.id", "low.n").alias("low"), F.struct("high.id", "high.n").alias("high")))
+
+
+def _estimated(pairs: DataFrame, classes: DataFrame, k: int, similarity: float) -> DataFrame:
+    """The pairs that the union sketch finds similar, with the estimate."""
+    pairs = (pairs.where(F.least("low.n", "high.n") >= similarity * F.greatest("low.n", "high.n"))
              .select(F.col("high.id").alias("a"), F.col("low.id").alias("b")).distinct())
     known = classes.select("doc_id", "sketch")
     sketched = (pairs.join(known.toDF("a", "sketch_a"), "a").join(known.toDF("b", "sketch_b"), "b"))
@@ -147,8 +177,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     sketched = store(sketches(docs, shingle_words, k), "sketches")
     some = sketched.where("n_shingles > 0")
     classes = store(some.groupBy("n_shingles", "digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "classes")
-    candidates = store(_candidates(classes, k, similarity, list_size), "candidates")
+        F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"),
+        F.count("*").alias("copies")), "classes")
+    lists = store(_shared_lists(classes), "lists")
+    met = _meetings(lists.withColumn("group", F.col("id")), list_size, _DEALT)
+    candidates = store(_estimated(met, classes, k, similarity), "candidates")
 
     best = [F.row_number().over(Window.partitionBy(side).orderBy(F.desc("estimate"), other))
             for side, other in (("a", "b"), ("b", "a"))]
@@ -164,8 +197,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
         return pairs
 
     apart = grouped(candidates).where("group_a <> group_b").select("a", "b")
-    bridges = _verified(apart.join(first.select("a", "b"), ["a", "b"], "left_anti"), docs,
-                        shingle_words, similarity)
+    again = _meetings(_representatives(lists.where(F.col("count") > list_size), groups),
+                      list_size, list_size)
+    apart = apart.union(_estimated(again, classes, k, similarity).select("a", "b")).distinct()
+    rest = store(apart.join(first.select("a", "b"), ["a", "b"], "left_anti"), "apart")
+    bridges = _verified(rest, docs, shingle_words, similarity)
     joined = store(connected_components(grouped(bridges).select(
         F.col("group_a").alias("a"), F.col("group_b").alias("b"))), "joined-groups")
     of_class = (classes.select("n_shingles", "digest", F.col("doc_id").alias("node"))
@@ -177,5 +213,5 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
               .join(of_class, ["n_shingles", "digest"], "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
     result = store(result, "near-duplicates")
-    release(sketched, classes, candidates, links, groups, bridges, joined)
+    release(sketched, classes, lists, candidates, links, groups, rest, bridges, joined)
     return result

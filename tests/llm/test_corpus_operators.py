@@ -60,6 +60,17 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert found == {i: (group[i], len(s)) for i, s in enumerate(sets)}
 
 
+def test_variants_that_resemble_only_their_common_source_are_one_group(spark):
+    source = [f"word{i}" for i in range(100)]
+    rows = [(i, " ".join(source)) for i in range(5)]
+    for i in range(40):  # two changed words leave 86 of 106 shingles; two variants share 76 of 116
+        words = source.copy()
+        words[5 + i], words[50 + i] = f"new{i}", f"other{i}"
+        rows.append((5 + i, " ".join(words)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict.fromkeys(range(45), 0)
+
+
 def test_repeats_match_brute_force(docs, texts):
     length, raw = 60, [(t or "").encode() for t in texts]
     seen = Counter(b[i:i + length] for b in raw for i in range(len(b) - length + 1))
