@@ -3,14 +3,15 @@
 1. Every text becomes its set of hashed word shingles. The k smallest hashes are its sketch.
    Texts with equal sets form one class, and only classes go on.
 2. Inverted lists gather the classes that retain the same neighbouring hashes. In a list of up to
-   ``list_size`` classes all meet. A longer one is dealt at random into small parts, so that pairs
-   grow in line with its length; a class is in dozens of lists and meets other partners in each.
-   Once the first links are known, long lists are dealt again to let different groups meet, with
-   a few classes standing for each group.
+   ``list_size`` classes all meet. In a longer one each first meets the hub, the class with the
+   most company in its lists: variants resemble the text that they were made from.
 3. The k smallest hashes of two sketches together are a sketch of the union. The share of them
    that both texts hold estimates the similarity and removes most pairs.
 4. The full sets decide. Each class is first compared with its best partners; pairs that are then
    still in different groups are all compared.
+5. Long lists that still hold several groups are compared in full, block against block inside
+   tasks. Sketches show which groups may belong together, and there the full sets decide again.
+   Pairs within one group are skipped, and only links that join two groups leave a task.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from martkit.llm.components import connected_components
 from martkit.llm.text import mix, pieces, words
 from martkit.session import release, store
 
-_DEALT = 4  # classes that first meet in each part of a long list
-_SEATS = 4  # classes that stand for a group in a long list
+_BLOCK = 1024  # classes in each block of a long list
+_VALUES = 1 << 20  # hashes in each block, so that long texts fit too
 _ODD = [np.uint64(0x9E3779B97F4A7C15 + 2 * i * 0xC2B2AE3D27D4EB4F & 0xFFFFFFFFFFFFFFFF)
         for i in range(64)]
 
@@ -92,35 +93,92 @@ def _shared_lists(classes: DataFrame) -> DataFrame:
     return entries.join(entries.groupBy("key").count().where("count > 1"), "key")
 
 
-def _representatives(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """Up to ``_SEATS`` classes of each group in every list that still holds several groups.
-
-    Those with the most copies come first: variants resemble the text that they were made from,
-    and that is often the one copied most.
+def _meetings(lists: DataFrame, list_size: int) -> DataFrame:
+    """Pairs that meet in a short list, and those of each class with the hub of a long one."""
+    member = F.struct("id", "n")
+    short = (lists.where(F.col("count") <= list_size).groupBy("key")
+             .agg(F.sort_array(F.collect_set(member)).alias("members"))
+             .select(F.posexplode("members").alias("i", "low"), "members")
+             .select("low", F.explode(F.slice("members", F.col("i") + 2, F.size("members")))
+                     .alias("high")))
+    long = lists.where(F.col("count") > list_size)
+    company = long.groupBy("id").agg(F.sum("count").alias("company"))
+    hubs = (long.join(company, "id").groupBy("key")
+            .agg(F.max(F.struct("company", "copies", "id", "n")).alias("hub"))
+            .select("key", F.struct("hub.id", "hub.n").alias("hub")))
+    return short.union(long.join(hubs, "key").where("id <> hub.id")
+                       .select(F.least(member, "hub"), F.greatest(member, "hub")))
+
+
+def _undecided(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists that hold several groups, with the group of each class; equal lists only once."""
+    grouped = lists.join(groups, "id")
+    several = (grouped.groupBy("key").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"),
+        F.min("group").alias("low"), F.max("group").alias("high"))
+        .where("low < high").groupBy("size", "members").agg(F.min("key").alias("key")))
+    return grouped.join(several.select("key"), "key").select("key", "id", "group", "n")
+
+
+def _joining(table: pa.Table, similarity: float, share: float) -> list[tuple[int, int]]:
+    """Links that join the groups of similar rows, from all pairs of two blocks or within one.
+
+    Rows are similar if their ``hashes`` have a Jaccard similarity of ``share`` and their full
+    sizes ``n`` allow one of ``similarity``.
+    """
+    table = table.sort_by("part").combine_chunks()
+    part, n = table["part"].to_numpy(), table["n"].to_numpy()
+    names, team = np.unique(table["group"].to_numpy(), return_inverse=True)
+    hashes = table["hashes"].combine_chunks()
+    size = hashes.value_lengths().to_numpy()
+    _, codes, uses = np.unique(hashes.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = uses[codes] > 1
+    row, codes = np.repeat(np.arange(len(size)), size)[shared], codes[shared]
+    starts = np.searchsorted(row, np.arange(len(size) + 1))
+    marked = np.zeros(len(uses), bool)
+    second = int(np.searchsorted(part, part[-1]))  # 0 if there is only one block
+    links = []
+    for i in range(second or len(part)):
+        begin = max(i + 1, second)
+        others = team[begin:]
+        if (others == team[i]).all():
+            continue
+        own, at = codes[starts[i]:starts[i + 1]], starts[begin]
+        marked[own] = True
+        both = np.bincount(row[at:][marked[codes[at:]]] - begin, minlength=len(others))
+        marked[own] = False
+        low, high = np.minimum(n[i], n[begin:]), np.maximum(n[i], n[begin:])
+        near = ((others != team[i]) & (low >= similarity * high)
+                & (both >= share * (size[i] + size[begin:] - both) - 1e-9))
+        for other in np.unique(others[near]):
+            links.append((int(names[team[i]]), int(names[other])))
+            team[team == other] = team[i]
+    return links
+
+
+def _compared(lists: DataFrame, similarity: float, share: float) -> DataFrame:
+    """Links between groups, from comparing all ``hashes`` of each list across its groups.
+
+    Every block of a list meets every other one in a task of its own.
     """
-    draw = F.xxhash64("key", "id")
-    seated = (lists.join(groups.toDF("id", "group"), "id", "left")
-              .groupBy("key", F.coalesce("group", "id").alias("group"),
-                       F.pmod(draw, F.lit(_SEATS)).alias("seat"))
-              .agg(F.min(F.struct(-F.col("copies"), draw, "id", "n")).alias("first"))
-              .select("key", "group", "first.id", "first.n"))
-    several = (seated.groupBy("key").agg(F.count("*").alias("count"), F.min("group").alias("low"),
-                                         F.max("group").alias("high"))
-               .where("low < high").select("key", "count"))
-    return seated.join(several, "key")
-
-
-def _meetings(lists: DataFrame, list_size: int, dealt: int) -> DataFrame:
-    """Pairs of different groups that meet in a list, or in one random part of a long list."""
-    parts = F.when(F.col("count") <= list_size, 1).otherwise(F.ceil(F.col("count") / dealt))
-    tables = (lists.groupBy("key", F.pmod(F.xxhash64("id", "key", "count"), parts).alias("part"))
-              .agg(F.sort_array(F.collect_set(F.struct("id", "n", "group"))).alias("members"))
-              .where("size(members) > 1"))
-    return (tables.select(F.posexplode("members").alias("i", "low"), "members")
-            .select("low", F.explode(F.slice("members", F.col("i") + 2, F.size("members")))
-                    .alias("high"))
-            .where("low.group <> high.group")
-            .select(F.struct("low.id", "low.n").alias("low"), F.struct("high.id", "high.n").alias("high")))
+    def compare(table: pa.Table) -> pa.Table:
+        links = _joining(table, similarity, share)
+        return pa.table([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)],
+                        ["a", "b"])
+
+    blocks = lists.groupBy("key").agg(F.ceil(F.greatest(
+        F.count("*") / _BLOCK, F.sum(F.size("hashes")) / _VALUES)).cast("int").alias("blocks"))
+    dealt = (lists.join(blocks, "key")
+             .withColumn("part", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (dealt.select("key", F.least("part", "other").alias("low"),
+                         F.greatest("part", "other").alias("high"), "part", "group", "n", "hashes")
+            .groupBy("key", "low", "high").applyInArrow(compare, "a long, b long"))
+
+
+def _least(similarity: float, k: int) -> float:
+    """Five standard errors below the limit, so that chance removes no real pair."""
+    return similarity - 5 * (similarity * (1 - similarity) / k) ** 0.5
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame, k: int, similarity: float) -> DataFrame:
@@ -131,34 +189,37 @@ def _estimated(pairs: DataFrame, classes: DataFrame, k: int, similarity: float)
     sketched = (pairs.join(known.toDF("a", "sketch_a"), "a").join(known.toDF("b", "sketch_b"), "b"))
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, k)
     shared = F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), F.col("union"))
-    # Five standard errors below the limit, so that chance removes no real pair.
-    least = similarity - 5 * (similarity * (1 - similarity) / k) ** 0.5
     return (sketched.withColumn("union", union)
             .withColumn("estimate", F.size(shared) / F.size("union"))
-            .where(F.col("estimate") >= least).select("a", "b", "estimate"))
+            .where(F.col("estimate") >= _least(similarity, k)).select("a", "b", "estimate"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _full_sets(docs: DataFrame, needed: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id`` and all ``shingles`` of the texts whose ``doc_id`` is in ``needed``."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             sets = shingle_sets(batch.column("text"), shingle_words)
             yield pa.record_batch([batch.column("doc_id"),
-                                   pa.array([s.tobytes() for s in sets], pa.binary())],
+                                   pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                                   ["doc_id", "shingles"])
 
+    return store(docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id")
+                 .mapInArrow(full, "doc_id long, shingles array<long>"), "shingles")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                x, y = x.values.to_numpy(), y.values.to_numpy()
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(both >= similarity * (len(x) + len(y) - both) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = store(docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id")
-                 .mapInArrow(full, "doc_id long, shingles binary"), "shingles")
+    sets = _full_sets(docs, needed, shingle_words)
     linked = store(pairs.select("a", "b").join(sets.toDF("a", "x"), "a")
                    .join(sets.toDF("b", "y"), "b").mapInArrow(similar, "a long, b long"), "links")
     release(sets)
@@ -180,8 +241,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"),
         F.count("*").alias("copies")), "classes")
     lists = store(_shared_lists(classes), "lists")
-    met = _meetings(lists.withColumn("group", F.col("id")), list_size, _DEALT)
-    candidates = store(_estimated(met, classes, k, similarity), "candidates")
+    candidates = store(_estimated(_meetings(lists, list_size), classes, k, similarity), "candidates")
 
     best = [F.row_number().over(Window.partitionBy(side).orderBy(F.desc("estimate"), other))
             for side, other in (("a", "b"), ("b", "a"))]
@@ -197,21 +257,33 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
         return pairs
 
     apart = grouped(candidates).where("group_a <> group_b").select("a", "b")
-    again = _meetings(_representatives(lists.where(F.col("count") > list_size), groups),
-                      list_size, list_size)
-    apart = apart.union(_estimated(again, classes, k, similarity).select("a", "b")).distinct()
     rest = store(apart.join(first.select("a", "b"), ["a", "b"], "left_anti"), "apart")
     bridges = _verified(rest, docs, shingle_words, similarity)
     joined = store(connected_components(grouped(bridges).select(
         F.col("group_a").alias("a"), F.col("group_b").alias("b"))), "joined-groups")
-    of_class = (classes.select("n_shingles", "digest", F.col("doc_id").alias("node"))
-                .join(groups.withColumnRenamed("component", "group"), "node", "left")
-                .withColumn("group", F.coalesce("group", "node"))
-                .join(joined.toDF("group", "joined"), "group", "left")
-                .select("n_shingles", "digest", F.coalesce("joined", "group").alias("component")))
+    known = store(classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "digest")
+                  .join(groups.toDF("id", "group"), "id", "left")
+                  .withColumn("group", F.coalesce("group", "id"))
+                  .join(joined.toDF("group", "joined"), "group", "left")
+                  .select("id", "n", "digest", F.coalesce("joined", "group").alias("group")), "known")
+
+    undecided = store(_undecided(lists.where(F.col("count") > list_size), known.select("id", "group"))
+                      .join(classes.select(F.col("doc_id").alias("id"),
+                                           F.col("sketch").alias("hashes")), "id"), "undecided")
+    # Of two sketches the larger shares at least this part, which bounds their Jaccard similarity.
+    least = _least(similarity, k)
+    alike = store(connected_components(_compared(undecided, similarity, least / (2 - least))), "alike")
+    members = known.join(alike.toDF("group", "key"), "group").select("key", "id", "group", "n")
+    sets = _full_sets(docs, members.select(F.col("id").alias("doc_id")), shingle_words)
+    last = store(connected_components(_compared(
+        members.join(sets.toDF("id", "hashes"), "id"), similarity, similarity)), "last-groups")
+    of_class = (known.join(last.toDF("group", "last"), "group", "left")
+                .select(F.col("n").alias("n_shingles"), "digest",
+                        F.coalesce("last", "group").alias("component")))
     result = (sketched.select("doc_id", "n_shingles", "digest")
               .join(of_class, ["n_shingles", "digest"], "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
     result = store(result, "near-duplicates")
-    release(sketched, classes, lists, candidates, links, groups, rest, bridges, joined)
+    release(sketched, classes, lists, candidates, links, groups, rest, bridges, joined, known,
+            undecided, alike, sets, last)
     return result

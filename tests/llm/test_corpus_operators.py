@@ -71,6 +71,40 @@ def test_variants_that_resemble_only_their_common_source_are_one_group(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == dict.fromkeys(range(45), 0)
 
 
+@pytest.mark.parametrize("with_source", [True, False])
+def test_thousands_of_variants_of_one_source_are_grouped_exactly(spark, with_source):
+    rng = random.Random(8)
+    source = [f"word{i}" for i in range(400)]
+    rows = [(0, " ".join(source))] if with_source else []
+    for i in range(1, 2501):  # 8 changed words leave over 0.8 to the source, less to other variants
+        words = source.copy()
+        for at in rng.sample(range(5, 395), 8):
+            words[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(words)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4)
+    groups = {r["doc_id"]: r["component_id"] for r in found.collect()}
+    if with_source:
+        assert groups == dict.fromkeys(range(2501), 0)
+        return
+    numbers: dict[tuple, int] = {}
+    held = np.zeros((len(rows), 4 * 8 * 2501 + 400), np.float32)
+    for row, (_, text) in enumerate(rows):
+        words = text.split()
+        for i in range(397):
+            held[row, numbers.setdefault(tuple(words[i:i + 4]), len(numbers))] = 1
+    held = held[:, held.sum(axis=0) > 1]
+    both = held @ held.T
+    near = both >= 0.8 * (2 * 397 - both)
+    group = np.arange(len(rows))
+    while True:
+        least = np.where(near, group, len(rows)).min(axis=1)
+        least = np.minimum(least, group)
+        if (least == group).all():
+            break
+        group = least
+    assert groups == {i + 1: int(g) + 1 for i, g in enumerate(group)}
+
+
 def test_repeats_match_brute_force(docs, texts):
     length, raw = 60, [(t or "").encode() for t in texts]
     seen = Counter(b[i:i + length] for b in raw for i in range(len(b) - length + 1))
