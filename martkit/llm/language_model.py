@@ -3,8 +3,9 @@
 The model counts which byte follows each context of up to ``order`` bytes. A byte seen after the
 longest context gets its share there. For one not seen, the model pays the escape probability and
 looks at the next shorter context, where the bytes already ruled out no longer take a share.
-Counts come from all training texts; the trie holds every context above a count that keeps it
-within a stated number of nodes.
+Counts come from all training texts, and every context counts. A trie of moderate size is sent to
+all tasks. A larger one stays a table: tasks hold the answers for its most frequent grams, and the
+other grams of the texts are joined with theirs.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from martkit.llm.text import LOWER, pieces, utf8
 from martkit.session import release, store
 
 _END = 255  # never occurs in UTF-8
+_SHORT = 3  # contexts of fewer bytes are few in any corpus, so that every task can hold them
+_CHUNK = 1 << 20  # grams whose part of a large trie is built at once
 
 
 def _grams(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,12 +140,98 @@ class Scorer:
         return np.add.reduceat(scores, offsets[:-1])
 
 
-def fit(texts: DataFrame, order: int = 5, max_nodes: int = 4_000_000) -> Scorer:
+@dataclass
+class StoredModel:
+    """A trie too large for one task: all its longest ``grams`` with their counts ``n``.
+
+    ``keys`` and ``counts`` hold the contexts below ``_SHORT`` bytes; ``common`` and ``answers``
+    the most frequent grams and their log10 probabilities.
+    """
+    order: int
+    grams: DataFrame
+    keys: list[np.ndarray]
+    counts: list[np.ndarray]
+    common: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    answers: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
+    def log10(self, asked: DataFrame) -> DataFrame:
+        """``gram`` and its log10 probability ``value`` for every distinct ``gram``.
+
+        All longer contexts that end in the same ``_SHORT`` bytes meet in one task, which builds
+        their whole part of the trie.
+        """
+        order = self.order
+        shared = asked.sparkSession.sparkContext.broadcast((self.keys, self.counts))
+
+        def solved(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            gram, n = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("gram", "n"))
+            gram = gram.astype(np.uint64)
+            keys, counts = (list(x) for x in shared.value)
+            for d in range(len(keys), order + 1):
+                own, which = np.unique(gram[n > 0] & np.uint64((1 << 8 * (d + 1)) - 1),
+                                       return_inverse=True)
+                keys.append(own)
+                counts.append(np.bincount(which, n[n > 0], len(own)).astype(np.float64))
+            wanted = gram[n == 0]
+            return pa.record_batch([pa.array(wanted.view(np.int64)),
+                                    pa.array(Trie(order, keys, counts).log10(wanted))],
+                                   ["gram", "value"])
+
+        def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[pa.RecordBatch] = []
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                ends = batch.column("ending").to_numpy()
+                cut = int(np.searchsorted(ends, ends[-1]))
+                if cut and sum(b.num_rows for b in held) + cut >= _CHUNK:
+                    yield solved([*held, batch.slice(0, cut)])
+                    held, batch = [], batch.slice(cut)
+                held.append(batch)
+            if held:
+                yield solved(held)
+
+        rows = self.grams.select("gram", "n").union(
+            asked.select("gram").distinct().withColumn("n", F.lit(0).cast("long")))
+        ending = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * _SHORT) - 1))
+        return (rows.withColumn("ending", ending).repartition("ending").sortWithinPartitions("ending")
+                .mapInArrow(valued, "gram long, value double"))
+
+
+def _by_length(nodes: pa.Table, longest: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    d, gram, n = (nodes[c].to_numpy() for c in ("d", "gram", "n"))
+    keys, counts = [], []
+    for depth in range(longest + 1):
+        own = np.argsort(gram[d == depth])
+        keys.append(gram[d == depth][own].astype(np.uint64))
+        counts.append(n[d == depth][own].astype(np.float64))
+    return keys, counts
+
+
+def _stored(grams: DataFrame, nodes: DataFrame, order: int, most: int) -> StoredModel:
+    """The model as a table, with answers at hand for up to ``most`` of the frequent grams."""
+    longest = min(_SHORT - 1, order)
+    model = StoredModel(order, grams, *_by_length(nodes.where(F.col("d") <= longest).toArrow(), longest))
+    spread = sorted(grams.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().collect(),
+                    reverse=True)
+    kept, least = 0, 1
+    for n, count in spread:
+        kept += count
+        if kept > most:
+            least = n + 1
+            break
+    frequent = grams.where(F.least("n", F.lit(10_000)) >= least)
+    found = model.log10(frequent).toArrow()
+    common = found["gram"].to_numpy().astype(np.uint64)
+    by_gram = np.argsort(common)
+    model.common, model.answers = common[by_gram], found["value"].to_numpy()[by_gram]
+    return model
+
+
+def fit(texts: DataFrame, order: int = 5, max_nodes: int = 4_000_000) -> Scorer | StoredModel:
     """Count contexts over every whole ``text``; A-Z is read as lower case, null as empty.
 
-    The trie keeps grams of all lengths that occur at least n times, with the least n for which
-    no more than ``max_nodes`` remain. Since a gram is never more frequent than its own end, the
-    shorter contexts of a kept one are kept too.
+    A trie of more than ``max_nodes`` nodes stays a stored table. Scores do not depend on that.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -175,31 +264,52 @@ def fit(texts: DataFrame, order: int = 5, max_nodes: int = 4_000_000) -> Scorer:
                  F.col("gram").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("gram"))
         for d in range(order + 1)])).alias("key"), "n")
     nodes = store(every.groupBy("key.d", "key.gram").agg(F.sum("n").alias("n")), "trie")
-    spread = sorted(nodes.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().collect(),
-                    reverse=True)
-    kept, least = 0, 1
-    for n, count in spread:
-        kept += count
-        if kept > max_nodes:
-            least = n + 1
-            break
-    table = nodes.where(F.col("n") >= least).toArrow()
-    d, gram, n = (table[c].to_numpy() for c in ("d", "gram", "n"))
+    if nodes.count() > max_nodes:
+        model = _stored(longest, nodes, order, max_nodes)
+        release(nodes)
+        return model
+    table = nodes.toArrow()
     release(longest, nodes)
-    keys, counts = [], []
-    for depth in range(order + 1):
-        own = np.argsort(gram[d == depth])
-        keys.append(gram[d == depth][own].astype(np.uint64))
-        counts.append(n[d == depth][own].astype(np.float64))
-    return Scorer(Trie(order, keys, counts))
+    return Scorer(Trie(order, *_by_length(table, order)))
+
 
+def _score_stored(docs: DataFrame, model: StoredModel, name: str) -> DataFrame:
+    order = model.order
+    shared = docs.sparkSession.sparkContext.broadcast((model.common, model.answers))
 
-def score(docs: DataFrame, scorer: Scorer, name: str = "log10_probability") -> DataFrame:
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, answers = shared.value
+        for batch in pieces(batches, "text"):
+            grams, offsets = _grams(batch.column("text"), order)
+            at, known = _find(common, grams)
+            value = np.zeros(len(grams))
+            value[known] = answers[at[known]]
+            ends = np.append(0, np.cumsum(~known))[offsets].astype(np.int32)
+            others = pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[~known].view(np.int64)))
+            batch = batch.drop_columns(["text"])
+            yield pa.record_batch([*batch.columns, pa.array(np.add.reduceat(value, offsets[:-1])), others],
+                                  [*batch.schema.names, name, "_others"])
+
+    docs = docs.withColumn("_row", F.monotonically_increasing_id())
+    schema = docs.drop("text").withColumns({
+        name: F.lit(0.0), "_others": F.lit(None).cast("array<long>")}).schema
+    rows = store(docs.mapInArrow(looked_up, schema), "gram-rows")
+    others = rows.select("_row", F.explode("_others").alias("gram"))
+    rest = (others.join(model.log10(others), "gram").groupBy("_row")
+            .agg(F.sum("value").alias("_rest")))
+    return (rows.join(rest, "_row", "left")
+            .withColumn(name, F.col(name) + F.coalesce("_rest", F.lit(0.0)))
+            .drop("_row", "_others", "_rest"))
+
+
+def score(docs: DataFrame, scorer: Scorer | StoredModel, name: str = "log10_probability") -> DataFrame:
     """Replace ``text`` by the log10 probability of the whole text and its end.
 
     Null texts count as empty, so only their end is scored. A column called ``name`` is replaced.
     """
     docs = docs.drop(name)
+    if isinstance(scorer, StoredModel):
+        return _score_stored(docs, scorer, name)
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -229,6 +229,15 @@ def test_language_model_is_a_distribution_and_counts_match(docs, texts):
         assert (row["n_tokens"], row["n_known"]) == (len(tokens), len(tokens))
 
 
+def test_language_model_scores_do_not_depend_on_where_the_trie_is_held(docs):
+    train = docs.where("doc_id % 3 > 0")
+    held = language_model.score(docs, language_model.fit(train)).toPandas()
+    stored = language_model.score(docs, language_model.fit(train, max_nodes=500)).toPandas()
+    both = held.merge(stored, on="doc_id")
+    assert len(both) == len(stored) == docs.count()
+    assert np.allclose(both["log10_probability_x"], both["log10_probability_y"], rtol=1e-6)
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng, 40, "abcde" if i % 2 else "vwxyz"), "ab" if i % 2 else "vz", None)
