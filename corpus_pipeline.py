@@ -46,9 +46,15 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every text as vocabulary pieces."""
+    """Encode every text as vocabulary pieces, with its next best segmentations.
+
+    ``restored`` tells whether decoding the pieces gives the text back.
+    """
     vocabulary = subwords.load_vocabulary(vocabulary_path())
-    return subwords.encode(docs, vocabulary, n=1).drop("text", "alternatives")
+    found = subwords.encode(docs, vocabulary, n=3).withColumn("ids", F.col("pieces"))
+    return (subwords.decode(found, vocabulary)
+            .withColumn("restored", F.col("decoded") == F.coalesce("text", F.lit("")))
+            .drop("text", "decoded").withColumnRenamed("ids", "pieces"))
 
 
 STAGES = [

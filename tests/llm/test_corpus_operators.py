@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from martkit.llm import (language_id, language_model, mixing, neighbours, quality, repeats, sharding,
                          subwords, toxicity, unigrams)
 from martkit.llm.near_duplicates import near_duplicates
@@ -284,6 +285,12 @@ def test_pieces_restore_the_text(docs):
     assert pa.types.is_list(encoded.toArrow().schema.field("pieces").type)
 
 
+def test_encoded_texts_keep_alternatives_and_tell_whether_they_are_restored(spark, docs):
+    rows = corpus_pipeline.encoded(spark, docs, "").collect()
+    assert len(rows) == docs.count() and all(r["restored"] and r["pieces"] for r in rows)
+    assert any(len(r["alternatives"]) == 2 for r in rows)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("doc_id < 0")
     assert near_duplicates(none).count() == 0
