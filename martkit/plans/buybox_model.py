@@ -3,8 +3,8 @@
 A logistic regression (Spark MLlib, trained with distributed L-BFGS) over the corrected
 per-offer feature rows, labelled by the offer's own winner flag. Re-delivered messages are
 collapsed first so copies neither inflate the data nor leak between training and test rows.
-Messages are assigned to training or test by a hash of their notification id, so every offer
-of one message lands on the same side; all rows are used.
+Messages are assigned to training or test by a hash of their notification id (without one, of
+their message id), so every offer of one message lands on the same side; all rows are used.
 
 The output is a small report: one coefficient per standardised feature (comparable
 magnitudes; positive raises the odds of winning), the intercept, and test metrics.
@@ -42,17 +42,18 @@ def _flag(c: str):
 def offer_features(raw: DataFrame) -> DataFrame:
     """One labelled feature row per offer of each distinct delivery.
 
-    Price features compare an offer with the other offers of the same notification; that
+    Price features compare an offer with the other offers of the same message; that
     window holds one message's offers (at most a few dozen rows) because copies were
     collapsed before it."""
-    rows = O.src_analysis(O.messages(O.dedupe_messages(raw)), corrected=True)
+    rows = O.src_analysis(O.messages(O.dedupe_messages(raw)), corrected=True,
+                          keep=("message_id",))
     rows = rows.where(F.col("isbuyboxwinner").isNotNull())
     landed = F.coalesce(F.col("listingprice"), F.lit(0.0)) + F.coalesce(F.col("shippingcost"), F.lit(0.0))
     rows = rows.withColumn("landed_price", landed)
-    per_message = Window.partitionBy("notificationid")
-    ranked = Window.partitionBy("notificationid").orderBy("landed_price")
+    per_message = Window.partitionBy("message_id")
+    ranked = per_message.orderBy("landed_price")
     return rows.select(
-        "notificationid",
+        "message_id", "notificationid",
         F.col("isbuyboxwinner").cast("double").alias("label"),
         _flag("isfeaturedmerchant").alias("is_featured"),
         _flag("isfulfilledbyamazon").alias("is_fulfilled_by_amazon"),
@@ -70,7 +71,7 @@ def offer_features(raw: DataFrame) -> DataFrame:
 
 def split(features: DataFrame, test_share_percent: int = 20) -> tuple[DataFrame, DataFrame]:
     """Deterministic split by notification: every offer of a message is on one side."""
-    bucket = F.pmod(F.xxhash64("notificationid"), F.lit(100))
+    bucket = F.pmod(F.xxhash64(F.coalesce("notificationid", F.col("message_id").cast("string"))), F.lit(100))
     return (features.where(bucket >= test_share_percent),
             features.where(bucket < test_share_percent))
 

@@ -185,18 +185,18 @@ def _feedback_count(corrected: bool) -> Column:
     return F.coalesce(_get("offer", "$.SellerFeedbackRating.FeedbackCount", "bigint"), legacy)
 
 
-def src_analysis(msgs: DataFrame, corrected: bool = False) -> DataFrame:
+def src_analysis(msgs: DataFrame, corrected: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed feature row per offer for buy-box analysis.
 
     As published, ``isbuyboxwinner`` is read from ``IsFulfilledByAmazon`` and the feedback
     count from ``SellerFeedbackCount``; ``corrected=True`` reads ``IsBuyBoxWinner`` and
-    prefers ``FeedbackCount``.
+    prefers ``FeedbackCount``. Columns of the message named in ``keep`` come first.
     """
     o = _offers(msgs, eventtime=_get("doc", "$.EventTime", "timestamp"),
                 notificationid=_notification_id())
     winner = "$.IsBuyBoxWinner" if corrected else "$.IsFulfilledByAmazon"
     return o.select(
-        "eventtime", "notificationid",
+        *keep, "eventtime", "notificationid",
         _get("offer", "$.IsFeaturedMerchant", "boolean").alias("isfeaturedmerchant"),
         _get("offer", "$.IsFulfilledByAmazon", "boolean").alias("isfulfilledbyamazon"),
         _get("offer", winner, "boolean").alias("isbuyboxwinner"),

@@ -128,3 +128,17 @@ def test_quarantine_reasons(spark):
     got = sorted(tuple(r) for r in O.validate_messages(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == [("b", "null"), ("c", "blank"), ("d", "invalid_json")]
     assert O.valid_messages(spark.createDataFrame(rows, SCHEMA)).count() == 1
+
+
+def test_price_features_compare_offers_of_one_message_without_a_notification_id(spark):
+    from martkit.plans.buybox_model import offer_features
+
+    def body(*prices: float) -> str:  # made up for this test
+        offers = [{"IsBuyBoxWinner": False, "ListingPrice": {"Amount": p}} for p in prices]
+        return json.dumps({"Payload": {"AnyOfferChangedNotification": {"Offers": offers}}})
+
+    raw = spark.createDataFrame([("a", body(1.0, 2.0)), ("b", body(10.0, 13.0))],
+                                "message_id string, message_body string")
+    found = {(r["message_id"], r["landed_price"]): r["price_above_cheapest"]
+             for r in offer_features(raw).collect()}
+    assert found == {("a", 1.0): 0, ("a", 2.0): 1, ("b", 10.0): 0, ("b", 13.0): 3}
