@@ -56,8 +56,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, query_block: int =
     ``vectors`` has ``vec_id`` (bigint) and ``embedding`` (array of numbers). Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id, and a row
     is never its own neighbour. Vectors that are null, empty, zero or hold a null, NaN or
-    infinite component take no part, nor do those of a length other than the largest. Rows that
-    repeat an id count once, with the vector that sorts first. The result is exact: the error
+    infinite component take no part. Vectors are compared with those of their own length. Rows
+    that repeat an id count once, with the vector that sorts first. The result is exact: the error
     bounds never rule out a true neighbour.
     """
     numbers = F.col("embedding").cast("array<double>")
@@ -67,18 +67,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, query_block: int =
               .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
               .agg(F.min("embedding").alias("embedding"), F.bool_or(is_query).alias("asks")))
     usable = store(usable, "vectors")
-    size, n, n_queries = usable.select(F.max(F.size("embedding")), F.count("*"),
-                                       F.count_if("asks")).first()
-    usable = usable.where(F.size("embedding") == (size or 0))
-    rows, columns = max(-(-n_queries // query_block), 1), max(-(-n // candidate_block), 1)
+    size = F.size("embedding").alias("size")
+    blocks = (usable.groupBy(size).agg(
+        F.ceil(F.count_if("asks") / query_block).cast("int").alias("rows"),
+        F.ceil(F.count("*") / candidate_block).cast("int").alias("columns")).where("rows > 0"))
+    sized = usable.withColumn("size", size).join(F.broadcast(blocks), "size")
 
     # Each vector is sent once to every block on the other side, never once to every vector.
-    def dealt(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return (table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
+    def dealt(table: DataFrame, own: str, blocks: str, other: str, others: str) -> DataFrame:
+        return (table.withColumn(own, F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
+                .select(*(F.col(c).alias(c) for c in ("size", "row", "column", "vec_id", "embedding"))))
 
-    queries = dealt(usable.where("asks"), "row", rows, "column", columns).drop("asks")
-    candidates = dealt(usable, "column", columns, "row", rows).drop("asks")
+    queries = dealt(sized.where("asks"), "row", "rows", "column", "columns")
+    candidates = dealt(sized, "column", "columns", "row", "rows")
 
     def search(asking: pa.Table, found: pa.Table) -> pa.Table:
         lists: list[tuple[np.ndarray, ...]] = []
@@ -100,7 +102,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, query_block: int =
         return pa.table([pa.array(np.concatenate(x)) for x in zip(*lists, strict=True)],
                         ["query_id", "vec_id", "score"])
 
-    short = queries.groupBy("row", "column").cogroup(candidates.groupBy("row", "column")).applyInArrow(
+    task = ("size", "row", "column")
+    short = queries.groupBy(*task).cogroup(candidates.groupBy(*task)).applyInArrow(
         search, "query_id long, vec_id long, score double")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -213,6 +213,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert not got
 
 
+def test_vectors_of_each_length_find_their_own_neighbours(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(4)] + [(9, [1.0, 2.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 3 == 0, 2).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in found] == [(0, 1), (0, 2), (3, 2), (3, 1)]
+
+
 def test_language_model_is_a_distribution_and_counts_match(docs, texts):
     scorer = language_model.fit(docs, order=3)
     for context in (b"abc", b"zzz", b"a b"):
