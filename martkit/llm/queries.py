@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (language_id, language_model, mixing, neighbours, quality, repeats,
+from martkit.llm import (language_id, language_model, mixing, neighbours, quality, repeats, secrets,
                          sharding, subwords, toxicity, unigrams)
 from martkit.llm.near_duplicates import near_duplicates
 
@@ -138,3 +138,23 @@ def segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def vocabulary_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in every document, by rules and by a character model.
+
+    The model learns random strings from the values that the rules find and from hashes, and
+    ordinary ones from words of the documents. ``base_sha256`` covers the rules' spans only.
+    """
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    words = secrets.ordinary_words(docs)
+    hashes = words.select(F.base64(F.unhex(F.sha2("word", 256))))
+    ratios = secrets.fit(secrets.rule_values(docs).union(hashes), words)
+    found = secrets.find_secrets(docs, ratios)
+    rules = F.filter("spans", lambda s: s["kind"] != "random")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["begin"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), F.sha2(listed(rules), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
