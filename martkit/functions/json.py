@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.columns import WHITE_SPACE
 
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _INTEGRAL = {"int", "integer", "bigint", "long", "smallint", "tinyint"}
 
 
@@ -80,7 +80,7 @@ def json_field(doc: str | Column, path: str, data_type: str) -> Column:
     text = F.try_variant_get(_col(doc), path, "string")
     if base == "boolean":
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
-    number = F.when(text.rlike(_NUMBER), text)
+    number = F.when(text.rlike(NUMBER), text)
     return (number.try_cast("decimal(38,0)") if base in _INTEGRAL else number).try_cast(base)
 
 
