@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.history import scd2_snapshot
+from martkit.plans import market
 from martkit.plans import offers as O
 from martkit.session import new_work_dir
 from martkit.sources.catalog import read_table
@@ -296,6 +297,21 @@ def offer_counts_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.offer_counts_by_channel(_msgs(spark, data_dir))
 
 
+def seller_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of each seller's price for a product, over both batches."""
+    return market.seller_price_changes(O.messages(_both(spark, data_dir)))
+
+
+def buybox_reigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken periods in which one seller held a product's buy box, over both batches."""
+    return market.buybox_reigns(O.messages(_both(spark, data_dir)))
+
+
+def sales_rank_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing sales rank per product, category and day, over both batches."""
+    return market.sales_rank_daily(O.messages(_both(spark, data_dir)))
+
+
 # -- continuous load ----------------------------------------------------------------------
 def offers_stream_shred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the notification files of ``data_dir`` (first batch, then the next) into
@@ -309,3 +325,17 @@ def offers_stream_shred(spark: SparkSession, data_dir: str) -> DataFrame:
     run_offer_shredding(spark, source, out, quarantine, checkpoint, max_files_per_trigger=1)
     run_offer_shredding(spark, source, out, quarantine, checkpoint, max_files_per_trigger=1)
     return spark.read.parquet(out)
+
+
+def buybox_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both batches of ``data_dir`` into the board of current buy-box holders, one file at
+    a time, then restart to show that nothing is applied twice. Unusable bodies go to a
+    quarantine table beside the board."""
+    from martkit.streaming.board import read_board, run_board
+
+    work = new_work_dir(spark, "buybox_board")
+    source = f"{data_dir.rstrip('/')}/bb_raw*.parquet"
+    store = TableStore(spark, work)
+    for _ in range(2):
+        run_board(spark, source, store, f"{work}/checkpoint", max_files_per_trigger=1)
+    return read_board(store)

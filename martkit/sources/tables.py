@@ -87,6 +87,46 @@ class TableStore:
         writer.parquet(target)
         return target
 
+    # -- tables in parts -------------------------------------------------------------------
+    def write_parts(self, name: str, df: DataFrame, part: str) -> str:
+        """Write a version that holds only some parts of a table, by the values of ``part``.
+
+        Parts that are not in ``df`` stay as they are, in the files of the version that wrote
+        them. All parts of a version become current together.
+        """
+        columns = f"{self.path(name)}/columns"
+        if not self._exists(f"{columns}/_SUCCESS"):  # an empty file that keeps the columns
+            df.drop(part).limit(0).write.mode("append").parquet(columns)
+        # Rows of one part go to as many tasks as their size asks for.
+        return self.overwrite(name, df.hint("rebalance", part), [part])
+
+    def parts(self, name: str) -> list[tuple[int, str, str]]:
+        """Version, value and folder of every part that was ever written, newest first."""
+        found = []
+        for version in reversed(self._committed_versions(name)):
+            fs, hpath = self._fs(self.version_path(name, version))
+            for status in fs.listStatus(hpath):
+                column, _, value = status.getPath().getName().partition("=")
+                if status.isDirectory() and value:
+                    found.append((version, value, str(status.getPath())))
+        return found
+
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows in folders that :meth:`parts` names; none give an empty table."""
+        columns = f"{self.path(name)}/columns"
+        schema = self.spark.read.parquet(columns).schema
+        return self.spark.read.schema(schema).parquet(*(folders or [columns]))
+
+    def read_parts(self, name: str, values: set[str] | None = None) -> DataFrame | None:
+        """The newest files of every part, or of those in ``values``."""
+        if not self.exists(name):
+            return None
+        newest: dict[str, str] = {}
+        for _, value, folder in self.parts(name):
+            if values is None or value in values:
+                newest.setdefault(value, folder)
+        return self.read_folders(name, list(newest.values()))
+
     def append(self, name: str, df: DataFrame) -> str:
         """Add rows to the current version (creating the table on first use)."""
         version = self.current_version(name)
