@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.history import scd2_snapshot
+from martkit.operators.quality import run_checks_apart
 from martkit.plans import market
 from martkit.plans import offers as O
 from martkit.session import new_work_dir
@@ -114,6 +115,17 @@ def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.dedupe_messages(_both(spark, data_dir))
 
 
+def run_checks_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the feed, its views and the seller fact, store the report and return it."""
+    store = TableStore(spark, new_work_dir(spark, "check_offers"))
+    store.overwrite("bb_parsed", O.checked_messages(_raw(spark, data_dir)))
+    stage = store.read("bb_parsed")
+    store.overwrite("fct_sellers", O.fct_sellers(stage, FIRST_RUN_AS_OF))
+    report = run_checks_apart(O.offer_checks(stage, store.read("fct_sellers")))
+    store.overwrite("check_report", report.drop("blocking"))
+    return store.read("check_report")
+
+
 # -- seller fact --------------------------------------------------------------------------
 def fct_sellers_first_load(spark: SparkSession, data_dir: str,
                            as_of: datetime = FIRST_RUN_AS_OF) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from martkit.operators import quality as Q
 from martkit.operators.history import scd2_snapshot, state_as_of
 from martkit.operators.incremental import (
+    append_missing,
     check_schema,
     incremental_append,
     schema_change_report,
@@ -114,6 +115,23 @@ def fct_reviews_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("fct_reviews")
 
 
+def fct_reviews_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the two loads of :func:`fct_reviews_incremental`, append the late reviews that the
+    second one skipped."""
+    store = TableStore(spark, new_work_dir(spark, "fct_reviews"))
+    load_reviews(store, read_table(spark, data_dir, "raw_reviews"))
+    both = read_table(spark, data_dir, "raw_reviews").unionByName(
+        read_table(spark, data_dir, "raw_reviews_next"))
+    load_reviews(store, both)
+    append_missing(store, "fct_reviews", R.fct_reviews(R.src_reviews(both)), "review_id")
+    return store.read("fct_reviews")
+
+
+def host_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays and least revenue per host and month, as reviews imply them."""
+    return R.host_monthly_revenue(_fct(spark, data_dir), _listings(spark, data_dir))
+
+
 def load_reviews(store: TableStore, raw_reviews: DataFrame, full_refresh: bool = False) -> dict:
     """Load a review source into the stored fact: a first load, or an append of rows newer
     than the stored maximum. A source whose columns were added, removed or retyped aborts

@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -242,3 +243,24 @@ def run_checks(checks: Sequence[Check]) -> DataFrame:
     report = report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     return (report.orderBy("_order")
             .select("model", "check_name", "column_name", "failures", "status", "blocking"))
+
+
+def run_checks_apart(checks: Sequence[Check]) -> DataFrame:
+    """:func:`run_checks`, but a check that raises an error does not stop the others.
+
+    Such a check gets the status ``error`` and no failure count. The suite runs as one query, and
+    check by check only if that query fails. The report has one row for each check.
+    """
+    spark = next(t for c in checks for t in (c.table, c.violations) if t is not None).sparkSession
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in REPORT_SCHEMA])
+    try:
+        rows = run_checks(checks).collect()
+    except PySparkException:
+        rows = []
+        for check in checks:
+            try:
+                rows += run_checks([check]).collect()
+            except PySparkException:
+                rows.append((check.model, check.check_name, check.column_name, None, "error",
+                             check.blocking))
+    return spark.createDataFrame(rows, schema)

@@ -19,6 +19,7 @@ from martkit.functions.json import (accept_repeated_keys, json_array, json_field
 from martkit.operators.incremental import merge_upsert
 from martkit.operators.nested import flatten_product, flatten_variant
 from martkit.operators.numbering import global_row_id, number_rows
+from martkit.operators.quality import Check, accepted_values, unique
 
 NOTIFICATION = "$.Payload.AnyOfferChangedNotification"
 TRIGGER = f"{NOTIFICATION}.OfferChangeTrigger"
@@ -137,15 +138,14 @@ def src_products(msgs: DataFrame) -> DataFrame:
                                   json_text("trigger", "$.MarketplaceId").alias("marketplaceid"))
 
 
-def src_offers(msgs: DataFrame) -> DataFrame:
-    """One row per (trigger, offer), numbered 1..n within each product by notification id
-    (descending, NULL first; ties by message id, trigger and offer position)."""
+def offer_rows(msgs: DataFrame) -> DataFrame:
+    """One row per (trigger, offer) with its place in the message, not numbered yet."""
     t = _triggers(msgs, notificationid=_notification_id(),
                   _offer_list=F.try_variant_get("doc", OFFERS, "variant"))
     t = t.select("message_id", "trigger_pos", "notificationid", "_offer_list",
                  json_text("trigger", "$.ASIN").alias("asin"))
     rows = flatten_variant(t, F.col("_offer_list"), "offer", "offer_pos").drop("_offer_list")
-    narrow = rows.select(
+    return rows.select(
         "message_id", "trigger_pos", "offer_pos", "notificationid", "asin",
         json_text("offer", "$.SellerId").alias("sellerid"),
         _get("offer", "$.IsBuyBoxWinner", "boolean").alias("isbuyboxwinner"),
@@ -154,8 +154,13 @@ def src_offers(msgs: DataFrame) -> DataFrame:
         .alias("primeinformation_isoffernationalprime"),
         _get("offer", "$.PrimeInformation.IsOfferPrime", "boolean")
         .alias("primeinformation_isofferprime"))
+
+
+def src_offers(msgs: DataFrame) -> DataFrame:
+    """One row per (trigger, offer), numbered 1..n within each product by notification id
+    (descending, NULL first; ties by message id, trigger and offer position)."""
     numbered = number_rows(
-        narrow,
+        offer_rows(msgs),
         [F.col("notificationid").desc_nulls_first(), F.col("message_id").asc_nulls_last(),
          F.col("trigger_pos").asc(), F.col("offer_pos").asc()],
         ["asin"], name="offerid")
@@ -523,3 +528,31 @@ def offer_counts_by_channel(msgs: DataFrame) -> DataFrame:
     return agg.select("condition", "fulfillmentchannel",
                       F.coalesce("offers", F.lit(0)).cast("bigint").alias("offers"),
                       F.coalesce("eligible", F.lit(0)).cast("bigint").alias("eligible"))
+
+
+# -- checks ---------------------------------------------------------------------------------
+def offer_checks(stage: DataFrame, sellers: DataFrame) -> list[Check]:
+    """The suite for the feed, its views and the seller fact.
+
+    ``stage`` is :func:`checked_messages`, best stored, since most checks read it."""
+    winners = F.filter(json_array("doc", OFFERS), lambda o: _get(o, "$.IsBuyBoxWinner", "boolean"))
+    notification, offers = src_notification(stage), offer_rows(stage)
+    below_one = F.coalesce(F.col("listingpriceamount") < 1, F.lit(False))
+
+    def null(model: str, table: DataFrame, column: str) -> Check:
+        return Check(model, "not_null", column, table, F.col(column).isNull())
+
+    return [
+        Check("bb_raw", "unique", "message_id", violations=unique(stage, "message_id")),
+        Check("bb_raw", "valid_json", "message_body", stage, F.col("reason").isNotNull()),
+        Check("bb_raw", "single_winner", "message_body", stage, F.size(winners) > 1),
+        null("src_notification", notification, "notificationid"),
+        null("src_notification", notification, "asin"),
+        Check("src_offerchange", "accepted_values", "itemcondition", violations=accepted_values(
+            src_offerchange(stage), "itemcondition", ["new", "used"])),
+        null("src_offers", offers, "sellerid"),
+        Check("src_offers", "positive_value", "listingpriceamount", offers, below_one),
+        Check("fct_sellers", "unique", "id", violations=unique(sellers, "id")),
+        Check("fct_sellers", "unique", "surrogate_key", violations=unique(sellers, "surrogate_key")),
+        null("fct_sellers", sellers, "surrogate_key"),
+    ]

@@ -304,3 +304,23 @@ def listing_checks(listings: DataFrame, hosts: DataFrame, fct: DataFrame,
 def review_freshness(raw_reviews: DataFrame, as_of: datetime) -> DataFrame:
     """Freshness of the review source: warn after 1 hour, error after 24 hours."""
     return Q.freshness(raw_reviews, "date", as_of).select("max_loaded_at", "age_seconds", "status")
+
+
+def host_monthly_revenue(fct: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per host and month, the stays that reviews imply and the least they brought in.
+
+    Each review stands for one stay of the listing's minimum nights at its price; stays whose
+    listing lacks either, or is unknown, are not valued, or left out. Repeated reviews are combined
+    first, then stays are counted by listing and month, so that the join sees few rows of a
+    listing however many reviews it has."""
+    stays = fct.groupBy("review_id").agg(F.first("listing_id").alias("listing_id"),
+                                         F.first("review_date").alias("review_date"))
+    monthly = (stays.groupBy("listing_id", F.trunc("review_date", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("stays")))
+    worth = F.when(F.col("minimum_nights") >= 1, F.col("minimum_nights") * F.col("price"))
+    valued = listings.select("listing_id", "host_id", worth.alias("worth"))
+    return monthly.join(valued, "listing_id").groupBy("host_id", "month").agg(
+        F.sum("stays").alias("stays"),
+        F.coalesce(F.sum(F.when(F.col("worth").isNotNull(), F.col("stays"))), F.lit(0))
+        .cast("long").alias("valued_stays"),
+        F.sum(F.col("stays") * F.col("worth")).cast("double").alias("revenue"))
