@@ -8,7 +8,7 @@ as a one-element array where a model expects a list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import WHITE_SPACE
@@ -21,31 +21,55 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-_MARK = "~end"
+def _listed(text: Column) -> tuple[Column, Column]:
+    """Text parsed as the first element of a list, and the mark that ends the list.
+
+    The parser stops after the first value it reads, so text after the document would go unnoticed.
+    In the list it displaces the mark, which no text can hold by chance, being its hash.
+    """
+    mark = F.hex(F.xxhash64(text))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))), mark
+
+
+def _only_value(listed: Column, mark: Column, missing: Column) -> Column:
+    return F.when(F.try_variant_get(listed, F.lit("$[1]"), "string") == mark,
+                  F.try_variant_get(listed, F.lit("$[0]"), "variant")).otherwise(missing)
+
+
+def _text(body: Column) -> tuple[Column, Column]:
+    """A body without odd white space around it, and what strict mode gives if it doesn't parse.
+
+    JSON allows blanks, tabs and line breaks there, and trimming long texts is slow.
+    """
+    trimmed = F.btrim(body, F.lit(WHITE_SPACE))
+    odd = body.contains("\f") | body.contains("\u000b")
+    return F.when(odd, trimmed).otherwise(body), F.when(
+        trimmed != "", F.raise_error(F.lit("not one valid JSON document")))
 
 
 def parse_document(body: str | Column, strict: bool = False) -> Column:
     """Parse JSON text into a variant after trimming surrounding white space.
 
     NULL and blank bodies become a NULL document. So does text that is not exactly one valid
-    document, such as two documents in a row, unless ``strict``, which raises instead. The
-    parser stops after the first value, so the body is read as the first element of a list that
-    ends in a mark; anything left over displaces the mark. Call :func:`accept_repeated_keys`
-    first where an object may repeat a key.
+    document, such as two documents in a row, unless ``strict``, which raises instead. Call
+    :func:`accept_repeated_keys` first where an object may repeat a key. For whole tables
+    :func:`parse_documents` is faster.
     """
-    text = F.btrim(_col(body), F.lit(WHITE_SPACE))
-    text = F.when(text != F.lit(""), text)
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
-    bad = F.when(text.isNotNull(), F.raise_error(F.lit("not one valid JSON document"))) \
-        if strict else F.lit(None)
+    text, error = _text(_col(body))
+    listed, mark = _listed(text)
+    missing = error if strict else F.lit(None)
+    # A lambda names the parsed list, so that it is parsed once although it is read three times.
+    return F.transform(F.array(listed), lambda whole: _only_value(whole, mark, missing))[0]
 
-    def first(whole: Column) -> Column:
-        alone = (F.try_variant_get(whole, F.lit("$[1]"), "string") == _MARK) \
-            & F.try_variant_get(whole, F.lit("$[2]"), "variant").isNull()
-        return F.when(alone, F.try_variant_get(whole, F.lit("$[0]"), "variant")).otherwise(bad)
 
-    # A lambda names the parsed list, so that it is parsed once although it is read three times.
-    return F.transform(F.array(listed), first)[0]
+def parse_documents(df: DataFrame, body: str, name: str, strict: bool = False) -> DataFrame:
+    """Add the document of each ``body`` as column ``name``; see :func:`parse_document`.
+
+    The list has a projection of its own, which keeps parsing inside generated code."""
+    text, error = _text(F.col(body))
+    listed, _ = _listed(text)
+    value = _only_value(F.col("_listed"), _listed(text)[1], error if strict else F.lit(None))
+    return df.withColumn("_listed", listed).withColumn(name, value).drop("_listed")
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:

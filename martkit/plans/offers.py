@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.columns import WHITE_SPACE, concat_key, timestamp_literal, timestamp_text
 from martkit.functions.json import (accept_repeated_keys, json_array, json_field, json_text,
-                                    parse_document)
+                                    parse_document, parse_documents)
 from martkit.operators.incremental import merge_upsert
 from martkit.operators.nested import flatten_product, flatten_variant
 from martkit.operators.numbering import global_row_id, number_rows
@@ -36,31 +36,31 @@ def messages(raw: DataFrame, strict: bool = False) -> DataFrame:
     """``message_id`` and the parsed document ``doc`` (NULL for NULL, blank or invalid
     bodies unless ``strict``). Every row counts, re-deliveries too."""
     accept_repeated_keys(raw.sparkSession)
-    return raw.select("message_id", parse_document("message_body", strict).alias("doc"))
+    return parse_documents(raw, "message_body", "doc", strict).select("message_id", "doc")
 
 
 def checked_messages(raw: DataFrame) -> DataFrame:
     """:func:`messages` with the ``reason`` why a body cannot be used, else NULL."""
     accept_repeated_keys(raw.sparkSession)
-    parsed = raw.select("message_id", "message_body", parse_document("message_body").alias("doc"))
+    parsed = parse_documents(raw, "message_body", "doc")
+    return parsed.select("message_id", "doc", _reason().alias("reason"))
+
+
+def _reason() -> Column:
+    """Why a body gave no document; only such bodies are trimmed."""
     body = F.col("message_body")
-    return parsed.select("message_id", "doc", F.when(body.isNull(), "null")
-                         .when(F.btrim(body, F.lit(WHITE_SPACE)) == "", "blank")
-                         .when(F.col("doc").isNull(), "invalid_json").alias("reason"))
+    return F.when(F.col("doc").isNull(), F.when(body.isNull(), "null").when(
+        F.btrim(body, F.lit(WHITE_SPACE)) == "", "blank").otherwise("invalid_json"))
 
 
 def validate_messages(raw: DataFrame) -> DataFrame:
     """Rows whose body cannot be used, with the reason: ``null``, ``blank`` (empty or only
     white space) or ``invalid_json`` (not one valid JSON document once trimmed)."""
     accept_repeated_keys(raw.sparkSession)
-    body = F.col("message_body")
-    trimmed = F.btrim(body, F.lit(WHITE_SPACE))
-    reason = (F.when(body.isNull(), "null")
-              .when(trimmed == "", "blank")
-              .when(parse_document(body).isNull(), "invalid_json"))
     # A generator emits the row only when there is a reason; a filter on the reason would be
     # pushed below the projection and parse every body a second time.
-    return raw.select("message_id", F.explode(F.array_compact(F.array(reason))).alias("reason"))
+    return parse_documents(raw, "message_body", "doc").select(
+        "message_id", F.explode(F.array_compact(F.array(_reason()))).alias("reason"))
 
 
 def valid_messages(raw: DataFrame) -> DataFrame:
