@@ -41,6 +41,6 @@ def test_job_runs_on_empty_tables(spark, empty_dir, name, job):
                       "freshness_reviews", "price_p99_approx")):
         assert len(rows) == 1
     elif "run_checks" in name or "refresh_rentals" in name:
-        assert len(rows) == 16
+        assert len(rows) == (11 if name.endswith("run_checks_offers") else 16)
     elif "refresh_offers" not in name:
         assert rows == []
