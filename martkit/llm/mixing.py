@@ -117,7 +117,8 @@ def plan_mixture(docs: DataFrame, block_words: int = 128, shards: int = 64, max_
     runs = (targets.where("n_draws > 0")
             .select("source", "n_blocks", "n_draws", F.explode(F.sequence(
                 F.lit(0), F.floor((F.col("n_draws") - 1) / _DRAWS_AT_ONCE))).alias("run"))
-            .repartition("source", "run"))
+            .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                         "source", "run"))
     draws = (runs.select("source", "n_blocks", F.explode(F.sequence(
                  F.col("run") * _DRAWS_AT_ONCE,
                  F.least((F.col("run") + 1) * _DRAWS_AT_ONCE, F.col("n_draws")) - 1)).alias("draw"))
@@ -127,7 +128,8 @@ def plan_mixture(docs: DataFrame, block_words: int = 128, shards: int = 64, max_
                          .cast("int")))
     drawn = draws.select(F.col("source").alias("named"), _permuted(seed).alias("numbered"), "draw",
                          "shard")
-    taken = (parts.join(drawn, (F.col("block") == F.col("numbered"))
+    # Draws grow with the corpus, so they are never broadcast.
+    taken = (parts.join(drawn.hint("merge"), (F.col("block") == F.col("numbered"))
                         & F.col("source").eqNullSafe(F.col("named")))
              .select("shard", "source", "draw", "block", "doc_id", "place", "first_word", "n_words"))
     return taken, sized.drop("place")
