@@ -73,7 +73,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("doc_id", "toxic"))
     shares = labels.select(F.avg("toxic")).first()[0] or 0.0
     train = docs.where(_fold(5) != 0)
-    positive = train.join(labels.where("toxic = 1"), "doc_id", "left_semi")
+    # A bounded draw of ids is sent to all tasks, so that no text is shuffled.
+    drawn = labels.where("toxic = 1").select("doc_id").distinct().orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(8000)
+    positive = train.join(F.broadcast(drawn), "doc_id", "left_semi")
     model = toxicity.fit(positive, train, float(shares))
     return toxicity.score(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -37,6 +38,17 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20
             yield batch.slice(start, end - start)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand at most ``rows`` texts at once to a Python worker of this session.
+
+    Spark's default of 10,000 holds tens of megabytes of text several times, in the JVM and in each
+    worker. The setting counts when a query is planned, so it stays; a lower one is kept.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and the n+1 offsets of its rows; nulls are empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.text import LOWER, pieces, span_hashes, utf8
+from martkit.llm.text import LOWER, pieces, small_batches, span_hashes, utf8
 
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[97:123] = _IS_LETTER[128:] = True
@@ -135,6 +135,7 @@ def fit(positive: DataFrame, unlabelled: DataFrame, prior: float, max_texts: int
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace ``text`` by ``toxicity``, from 0 to 1; null and empty texts get the base score."""
     docs = docs.drop("toxicity")
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
