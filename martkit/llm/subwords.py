@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.text import mix, pieces, span_hashes, utf8
+from martkit.llm.text import mix, pieces, small_batches, span_hashes, utf8
 
 _SHORT = 40  # bytes; longer words are rare and solved one at a time
+_GROUP = 8192  # short words solved at once
 _SPACE, _BREAK = 32, 10
 
 
@@ -206,12 +207,14 @@ class Encoder:
             chains.append((np.full(len(ids), word), -np.arange(len(ids)), np.array(ids, np.int32)))
         if len(short):
             _prepare(data)
-            best, piece, width, other = _solve(data, starts[short], sizes[short], self.vocabulary)
-            column, end, turn = np.arange(len(short)), sizes[short].copy(), 0
-            score[short] = best[end, column]
+        for at in range(0, len(short), _GROUP):  # the tables hold a row for each byte of a word
+            part = short[at:at + _GROUP]
+            best, piece, width, other = _solve(data, starts[part], sizes[part], self.vocabulary)
+            column, end, turn = np.arange(len(part)), sizes[part].copy(), 0
+            score[part] = best[end, column]
             while len(column):
-                chains.append((short[column], np.full(len(column), turn), piece[end, column]))
-                gap[short[column]] = np.minimum(gap[short[column]], other[end, column])
+                chains.append((part[column], np.full(len(column), turn), piece[end, column]))
+                gap[part[column]] = np.minimum(gap[part[column]], other[end, column])
                 end = end - width[end, column]
                 column, end, turn = column[end > 0], end[end > 0], turn + 1
         word, turn, ids = (np.concatenate(x) for x in zip(*chains, strict=True))
@@ -225,11 +228,13 @@ class Encoder:
         """
         totals: list[tuple[float, tuple]] = [(0.0, ())]
         for word, place in zip(words, places.tolist(), strict=True):
-            if word not in self.known:
-                if len(self.known) > 200_000:
+            options = self.known.get(word)
+            if options is None:
+                options = n_best(word, self.vocabulary, self.n)
+                if len(self.known) >= 20_000:
                     self.known.clear()
-                self.known[word] = n_best(word, self.vocabulary, self.n)
-            options = self.known[word]
+                if len(word) <= _SHORT:
+                    self.known[word] = options
             totals = heapq.nsmallest(self.n, [
                 (lost + options[0][0] - score, (*changes, (place, ids)) if i else changes)
                 for lost, changes in totals for i, (score, ids) in enumerate(options)])
@@ -261,13 +266,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 3) -> DataFrame:
     of the same names are replaced.
     """
     docs = docs.drop("pieces", "score", "alternatives")
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kind = pa.list_(pa.struct([("loss", pa.float64()), ("changes", pa.list_(pa.struct(
         [("word", pa.int32()), ("pieces", pa.list_(pa.int32()))])))]))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value, n)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             data, cuts, begins = _units(batch.column("text"))
             starts, ends = cuts[:-1], cuts[1:]
             _, first, which = np.unique(span_hashes(data, starts, ends), return_index=True,
