@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.text import LOWER, pieces, utf8
+from martkit.llm.text import LOWER, pieces, small_batches, utf8
 from martkit.session import release, store
 
 _END = 255  # never occurs in UTF-8
@@ -117,7 +117,7 @@ class Scorer:
 
     def __post_init__(self) -> None:
         keys = self.trie.keys[self.trie.order]
-        self.bits = max(int(4 * len(keys)).bit_length(), 8)
+        self.bits = max(int(2 * len(keys)).bit_length(), 8)
         self.slots = np.full(1 << self.bits, np.iinfo(np.uint64).max, np.uint64)
         self.values = np.zeros(1 << self.bits, np.float32)
         at = self._slot(keys)
@@ -248,15 +248,16 @@ def fit(texts: DataFrame, order: int = 5, max_nodes: int = 4_000_000) -> Scorer
             held.clear()
             return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["gram", "n"])
 
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             held.append(np.unique(_grams(batch.column("text"), order)[0], return_counts=True))
-            if len(held) >= 16:
+            if len(held) >= 32:
                 held[:] = [merged()]
                 if len(held[0][0]) > 4_000_000:
                     yield flushed()
         if held:
             yield flushed()
 
+    small_batches(texts.sparkSession)
     longest = store(texts.select("text").mapInArrow(counted, "gram long, n long")
                     .groupBy("gram").agg(F.sum("n").alias("n")), "grams")
     every = longest.select(F.explode(F.array(*[
@@ -279,7 +280,7 @@ def _score_stored(docs: DataFrame, model: StoredModel, name: str) -> DataFrame:
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, answers = shared.value
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             grams, offsets = _grams(batch.column("text"), order)
             at, known = _find(common, grams)
             value = np.zeros(len(grams))
@@ -313,7 +314,7 @@ def score(docs: DataFrame, scorer: Scorer | StoredModel, name: str = "log10_prob
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             scores = pa.array(shared.value.texts(batch.column("text")))
             batch = batch.drop_columns(["text"])
             yield pa.record_batch([*batch.columns, scores], [*batch.schema.names, name])
