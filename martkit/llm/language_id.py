@@ -12,18 +12,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.text import mix, pieces, utf8
+from martkit.llm.text import mix, pieces, small_batches, utf8
 
 _BITS = 12
 _SIZE = 1 << _BITS
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
-    """Log-damped counts of the 1-, 2- and 3-byte grams of letters in each lower-case text."""
-    data, offsets = utf8(column)
+    """Log-damped counts of the 1-, 2- and 3-byte grams of letters in each text, in lower case."""
+    data, offsets = utf8(pc.utf8_lower(column))
     rows = len(offsets) - 1
     if not len(data):
         return np.zeros((rows, _SIZE), np.float32)
@@ -82,10 +83,6 @@ class LanguageModel:
                         axis=1)
 
 
-def _prepared(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("text", F.lower("text"))
-
-
 def fit(docs: DataFrame, texts_per_language: int = 400, centroids: int = 3,
         reject_share: float = 0.3) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a bounded sample: ``texts_per_language`` at most.
@@ -100,8 +97,8 @@ def fit(docs: DataFrame, texts_per_language: int = 400, centroids: int = 3,
     chance = F.lit(1.5 * texts_per_language) / F.col("texts")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
     # One row for each language, of which the model holds centroids anyway.
-    sample = _prepared(labelled.join(F.broadcast(counts), "lang").where(draw < chance)
-                       .select("text", "lang").distinct())
+    sample = (labelled.join(F.broadcast(counts), "lang").where(draw < chance)
+              .select("text", "lang").distinct())
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1 << 20):
@@ -145,22 +142,22 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch in pieces(batches, "_lower"):
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+        for batch in pieces(batches, "text", 1 << 20):
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
                 if own.languages:
-                    scores = own.scores(part.column("_lower"))
+                    scores = own.scores(part.column("text"))
                     best = scores.argmax(axis=1)
                     names = pa.array(own.languages).take(pa.array(best))
                     top = np.clip(scores[np.arange(len(best)), best], 0, 1).astype(np.float64)
                 else:
                     names, top = pa.nulls(part.num_rows, pa.string()), np.zeros(part.num_rows)
-                part = part.drop_columns(["_lower"])
                 yield pa.record_batch([*part.columns, names, pa.array(top)],
                                       [*part.schema.names, "_name", "_near"])
 
-    rows = docs.withColumns({"_letters": has_letter, "_lower": F.lower("text")})
-    schema = rows.drop("_lower").withColumns({"_name": F.lit(""), "_near": F.lit(0.0)}).schema
+    small_batches(docs.sparkSession)
+    rows = docs.withColumn("_letters", has_letter)
+    schema = rows.withColumns({"_name": F.lit(""), "_near": F.lit(0.0)}).schema
     for field in schema:
         field.nullable = True
     known = F.col("_letters") & F.col("_name").isNotNull()
