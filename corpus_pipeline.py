@@ -51,10 +51,7 @@ def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     ``restored`` tells whether decoding the pieces gives the text back.
     """
     vocabulary = subwords.load_vocabulary(vocabulary_path())
-    found = subwords.encode(docs, vocabulary, n=3).withColumn("ids", F.col("pieces"))
-    return (subwords.decode(found, vocabulary)
-            .withColumn("restored", F.col("decoded") == F.coalesce("text", F.lit("")))
-            .drop("text", "decoded").withColumnRenamed("ids", "pieces"))
+    return subwords.encode(docs, vocabulary, n=3).drop("text")
 
 
 STAGES = [

@@ -133,10 +133,8 @@ def segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """
     vocabulary = subwords.load_vocabulary(vocabulary_path(tokenizer_dir))
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    encoded = subwords.encode(docs, vocabulary, n=3).withColumn("ids", F.col("pieces"))
-    return subwords.decode(encoded, vocabulary).select(
-        "doc_id", F.size("ids").alias("n_pieces"), F.col("ids").alias("pieces"), "score",
-        "alternatives", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return subwords.encode(docs, vocabulary, n=3).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", "score", "alternatives", "restored")
 
 
 def vocabulary_path(tokenizer_dir: str | None = None) -> str:

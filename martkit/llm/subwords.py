@@ -242,6 +242,26 @@ class Encoder:
                 for lost, changes in totals[1:]]
 
 
+class Speller:
+    """Turns pieces back into the bytes they spell."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        names = vocabulary.texts.copy()
+        for byte, piece in enumerate(vocabulary.byte_ids.tolist()):
+            names[piece] = bytes([byte])
+        self.sizes = np.array([len(t) for t in names])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(names), np.uint8)
+
+    def spell(self, ids: np.ndarray, edges: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The bytes of many texts in a row; ``edges`` between texts, in pieces and then in bytes."""
+        counts = self.sizes[ids]
+        ends = np.cumsum(counts)
+        places = np.repeat(self.starts[ids] - ends + counts, counts)
+        places += np.arange(len(places))
+        return self.data[places].tobytes(), np.append(0, ends)[edges]
+
+
 def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes with a space before each text, the starts of its words, and those of the texts."""
     data, offsets = utf8(column)
@@ -261,18 +281,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 3) -> DataFrame:
     """Add ``pieces`` (ids), ``score`` and the next ``n`` - 1 segmentations to every row.
 
     ``alternatives`` lists what each loses against the best score and which words (counted from
-    0) have other pieces. A text starts with an implied space. Null texts count as empty and have
-    that space as their only piece. Equal scores are settled by the order of the search. Columns
-    of the same names are replaced.
+    0) have other pieces; ``restored`` tells whether the pieces, decoded, spell the text again.
+    A text starts with an implied space. Null texts count as empty and have that space as their
+    only piece. Equal scores are settled by the order of the search. Columns of the same names
+    are replaced.
     """
-    docs = docs.drop("pieces", "score", "alternatives")
+    docs = docs.drop("pieces", "score", "alternatives", "restored")
     small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kind = pa.list_(pa.struct([("loss", pa.float64()), ("changes", pa.list_(pa.struct(
         [("word", pa.int32()), ("pieces", pa.list_(pa.int32()))])))]))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, n)
+        encoder, speller = Encoder(shared.value, n), Speller(shared.value)
         for batch in pieces(batches, "text", 1 << 20):
             data, cuts, begins = _units(batch.column("text"))
             starts, ends = cuts[:-1], cuts[1:]
@@ -285,6 +306,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 3) -> DataFrame:
                        + np.arange(total[-1] if len(total) else 0)]
             edges = np.searchsorted(starts, begins)
             of_text = np.append(0, total)[edges].astype(np.int32)
+            spelled, ends_at = speller.spell(flat, of_text)
+            original = data.tobytes()
+            restored = [spelled[a:b] == original[c:d] for a, b, c, d in zip(
+                ends_at, ends_at[1:], begins, begins[1:], strict=False)]
             others = []
             for a, b in zip(edges, edges[1:], strict=False):
                 gaps = gap[which[a:b]]
@@ -295,13 +320,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 3) -> DataFrame:
                     [data[starts[a + i]:ends[a + i]].tobytes() for i in least], least))
             yield pa.record_batch(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(of_text), pa.array(flat)),
-                 pa.array(np.add.reduceat(score[which], edges[:-1])), pa.array(others, kind)],
-                [*batch.schema.names, "pieces", "score", "alternatives"])
+                 pa.array(np.add.reduceat(score[which], edges[:-1])), pa.array(others, kind),
+                 pa.array(restored, pa.bool_())],
+                [*batch.schema.names, "pieces", "score", "alternatives", "restored"])
 
     schema = docs.withColumns({
         "pieces": F.lit(None).cast("array<int>"), "score": F.lit(0.0),
         "alternatives": F.lit(None).cast(
-            "array<struct<loss:double,changes:array<struct<word:int,pieces:array<int>>>>>")}).schema
+            "array<struct<loss:double,changes:array<struct<word:int,pieces:array<int>>>>>"),
+        "restored": F.lit(None).cast("boolean")}).schema
     return docs.mapInArrow(encoded, schema)
 
 
@@ -311,26 +338,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Bytes that do not form a character become replacement characters.
     """
     encoded = encoded.drop("decoded")
-    names = vocabulary.texts.copy()
-    for byte, piece in enumerate(vocabulary.byte_ids.tolist()):
-        names[piece] = bytes([byte])
-    sizes = np.array([len(t) for t in names])
-    shared = encoded.sparkSession.sparkContext.broadcast(
-        (np.frombuffer(b"".join(names), np.uint8), np.cumsum(sizes) - sizes, sizes))
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled, first, size = shared.value
+        speller = Speller(shared.value)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 column = batch.column("pieces")
-                ids = column.flatten().to_numpy(zero_copy_only=False)
-                counts = size[ids]
-                ends = np.cumsum(counts)
-                data = spelled[np.repeat(first[ids] - ends + counts, counts)
-                               + np.arange(ends[-1] if len(ends) else 0)].tobytes()
                 lengths = column.value_lengths().fill_null(0).to_numpy()
-                edges = np.append(0, ends)[np.append(0, np.cumsum(lengths))]
+                data, edges = speller.spell(column.flatten().to_numpy(zero_copy_only=False),
+                                            np.append(0, np.cumsum(lengths)))
                 texts = [data[a + 1:b].decode("utf-8", "replace") if valid else None
                          for a, b, valid in zip(edges, edges[1:], column.is_valid().to_pylist(),
                                                 strict=False)]

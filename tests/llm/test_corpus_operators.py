@@ -276,7 +276,7 @@ def test_pieces_restore_the_text(docs):
         [(100, "  two  spaces\n\n\ttab é 漢字 🙂 \x00"), (101, "x" * 5000)], "doc_id long, text string"))
     encoded = subwords.encode(odd, vocabulary, n=3)
     restored = subwords.decode(encoded, vocabulary)
-    assert restored.where("decoded <> coalesce(text, '')").count() == 0
+    assert restored.where("decoded <> coalesce(text, '') or not restored").count() == 0
     # The best score is the best of all segmentations of a short word.
     by_text = {t: i for i, t in enumerate(vocabulary.texts) if t}
 
