@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from martkit.operators.history import scd2_snapshot
 from martkit.operators.quality import run_checks_apart
-from martkit.plans import market
+from martkit.plans import market, rivals
 from martkit.plans import offers as O
-from martkit.session import new_work_dir
+from martkit.session import new_work_dir, store
 from martkit.sources.catalog import read_table
 from martkit.sources.tables import TableStore, publish_view
 
@@ -324,6 +324,21 @@ def sales_rank_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.sales_rank_daily(O.messages(_both(spark, data_dir)))
 
 
+def seller_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two sellers compete for a buy box, who wins and who is cheaper, over both batches."""
+    return rivals.seller_rivals(_both(spark, data_dir))
+
+
+def buybox_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the first batch which offers win, store the model, and score with it the offers
+    of notifications that arrive only in the next batch."""
+    learned = store(rivals.notification_offers(_raw(spark, data_dir)), "offers_to_learn")
+    path = f"{new_work_dir(spark, 'buybox_forecast')}/model"
+    rivals.learn_chances(learned, path)
+    arrived = rivals.notification_offers(_raw(spark, data_dir, "bb_raw_next"))
+    return rivals.score_chances(arrived.join(learned.select("message_id"), "message_id", "left_anti"), path)
+
+
 # -- continuous load ----------------------------------------------------------------------
 def offers_stream_shred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the notification files of ``data_dir`` (first batch, then the next) into

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import quality as Q
+from martkit.operators.compare import compare_tables
 from martkit.operators.history import scd2_snapshot, state_as_of
 from martkit.operators.incremental import (
     append_missing,
@@ -22,6 +23,7 @@ from martkit.operators.incremental import (
     incremental_append,
     schema_change_report,
 )
+from martkit.plans import listing_reports as reports
 from martkit.plans import rentals as R
 from martkit.session import new_work_dir
 from martkit.sources.catalog import load_calendar, read_table, table_path
@@ -360,6 +362,40 @@ def skipped_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
                              R.src_reviews(read_table(spark, data_dir, "raw_reviews_next")))
 
 
+def reviews_with_listing_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded review with the listing's terms at the time it was posted."""
+    return reports.reviews_with_listing_version(fct_reviews_incremental(spark, data_dir),
+                                                scd_raw_listings_second(spark, data_dir))
+
+
+# -- published tables ---------------------------------------------------------------------
+def executive_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard on listings, hosts and reviews, replacing any earlier one."""
+    store = TableStore(spark, new_work_dir(spark, "executive_dashboard"))
+    store.overwrite("executive_dashboard", reports.executive_dashboard(
+        _published(spark, data_dir), _mart(spark, data_dir)))
+    return store.read("executive_dashboard")
+
+
+def replace_published_listings(store: TableStore, build: DataFrame) -> DataFrame:
+    """Replace the published listings, after writing what changes as ``listing_changes``."""
+    store.overwrite("dim_listings_w_hosts_build", build)
+    build = store.read("dim_listings_w_hosts_build")
+    current = store.read("dim_listings_w_hosts")
+    store.overwrite("listing_changes", compare_tables(
+        build.limit(0) if current is None else current, build, "listing_id"))
+    store.overwrite("dim_listings_w_hosts", build)
+    return store.read("listing_changes")
+
+
+def compare_listing_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next extract adds to, removes from or changes in the published listings."""
+    store = TableStore(spark, new_work_dir(spark, "compare_listing_builds"))
+    store.overwrite("dim_listings_w_hosts", _published(spark, data_dir))
+    return replace_published_listings(store, R.dim_listings_w_hosts(
+        _listings(spark, data_dir, "raw_listings_next"), _hosts(spark, data_dir)))
+
+
 # -- daily refresh ------------------------------------------------------------------------
 def refresh_rentals_into(spark: SparkSession, data_dir: str, store: TableStore,
                          as_of: datetime, full_refresh: bool = False,

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,13 +71,17 @@ def src_reviews(raw_reviews: DataFrame) -> DataFrame:
 
 
 # -- dimensions ---------------------------------------------------------------------------
+def cleansed_nights() -> Column:
+    """Minimum nights, where 0 means 1."""
+    return F.when(F.col("minimum_nights") == 0, F.lit(1).cast("bigint")).otherwise(
+        F.col("minimum_nights")).alias("minimum_nights")
+
+
 def dim_listings_cleansed(listings: DataFrame, strict_price: bool = False) -> DataFrame:
     """Zero minimum nights become 1 (negatives and NULL stay); the price text becomes
     ``decimal(10,2)``; the URL is dropped."""
-    nights = F.when(F.col("minimum_nights") == 0, F.lit(1).cast("bigint")) \
-        .otherwise(F.col("minimum_nights"))
     return listings.select(
-        "listing_id", "listing_name", "room_type", nights.alias("minimum_nights"), "host_id",
+        "listing_id", "listing_name", "room_type", cleansed_nights(), "host_id",
         parse_money(F.col("price_str"), strict=strict_price).alias("price"),
         "created_at", "updated_at")
 
