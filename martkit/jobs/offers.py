@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.history import scd2_snapshot
+from martkit.operators.history import read_history, state_as_of, store_snapshot
 from martkit.operators.quality import run_checks_apart
 from martkit.plans import market, rivals
 from martkit.plans import offers as O
@@ -167,9 +167,8 @@ def fct_sellers_stable_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot_fact(store: TableStore, as_of: datetime) -> None:
-    history = scd2_snapshot(store.read("scd_fct_sellers"), store.read("fct_sellers"),
-                            "surrogate_key", "updated_at", as_of)
-    store.overwrite("scd_fct_sellers", history)
+    store_snapshot(store, "scd_fct_sellers", store.read("fct_sellers"), "surrogate_key", "updated_at",
+                   as_of)
 
 
 def scd_fct_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,10 +182,9 @@ def scd_fct_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     for raw, as_of in ((_raw(spark, data_dir), FIRST_RUN_AS_OF),
                        (_both(spark, data_dir), SECOND_RUN_AS_OF)):
         store.overwrite("fct_sellers_build", O.fct_sellers(O.messages(raw), as_of))
-        history = scd2_snapshot(store.read("scd_fct_sellers"), store.read("fct_sellers_build"),
-                                "id", "updated_at", as_of)
-        store.overwrite("scd_fct_sellers", history)
-    return store.read("scd_fct_sellers")
+        store_snapshot(store, "scd_fct_sellers", store.read("fct_sellers_build"), "id", "updated_at",
+                       as_of)
+    return read_history(store, "scd_fct_sellers")
 
 
 def scd_fct_sellers_stable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +194,7 @@ def scd_fct_sellers_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     _snapshot_fact(store, FIRST_RUN_AS_OF)
     stable_merge_run(store, O.messages(_both(spark, data_dir)), SECOND_RUN_AS_OF)
     _snapshot_fact(store, SECOND_RUN_AS_OF)
-    return store.read("scd_fct_sellers")
+    return read_history(store, "scd_fct_sellers")
 
 
 # -- offer build --------------------------------------------------------------------------
@@ -236,7 +234,7 @@ def refresh_offers_into(spark: SparkSession, raw: DataFrame, store: TableStore,
         stable_merge_run(store, parsed, as_of)
     _snapshot_fact(store, as_of)
     published += [("fct_sellers", "table", store.read("fct_sellers")),
-                  ("scd_fct_sellers", "table", store.read("scd_fct_sellers"))]
+                  ("scd_fct_sellers", "table", read_history(store, "scd_fct_sellers"))]
     counts = [frame.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
               .select(F.lit(i).alias("_order"), F.lit(name).alias("name"),
                       F.lit(kind).alias("kind"), "rows")
@@ -266,8 +264,6 @@ def seller_flags_as_of(spark: SparkSession, data_dir: str,
                        at: datetime = datetime(2026, 7, 3)) -> DataFrame:
     """The stable-key seller fact as it stood at ``at``: the version of each offer valid at
     that instant, from the seller history of both runs."""
-    from martkit.operators.history import state_as_of
-
     history = scd_fct_sellers_stable(spark, data_dir)
     return state_as_of(history, at).select(*O.FACT_COLUMNS, "valid_from", "valid_to")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators import quality as Q
 from martkit.operators.compare import compare_tables
-from martkit.operators.history import scd2_snapshot, state_as_of
+from martkit.operators.history import read_history, state_as_of, store_snapshot
 from martkit.operators.incremental import (
     append_missing,
     check_schema,
@@ -313,16 +313,15 @@ def run_checks_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- listing history ----------------------------------------------------------------------
 def _snapshot(store: TableStore, spark, data_dir, table, as_of):
-    source = read_table(spark, data_dir, table)
-    history = scd2_snapshot(store.read("scd_raw_listings"), source, "id", "updated_at", as_of)
-    store.overwrite("scd_raw_listings", history)
+    store_snapshot(store, "scd_raw_listings", read_table(spark, data_dir, table), "id", "updated_at",
+                   as_of)
 
 
 def scd_raw_listings_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """First listing history: one open version per listing."""
     store = TableStore(spark, new_work_dir(spark, "scd_raw_listings"))
     _snapshot(store, spark, data_dir, "raw_listings", FIRST_RUN_AS_OF)
-    return store.read("scd_raw_listings")
+    return read_history(store, "scd_raw_listings")
 
 
 def scd_raw_listings_second(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +329,7 @@ def scd_raw_listings_second(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, new_work_dir(spark, "scd_raw_listings"))
     _snapshot(store, spark, data_dir, "raw_listings", FIRST_RUN_AS_OF)
     _snapshot(store, spark, data_dir, "raw_listings_next", SECOND_RUN_AS_OF)
-    return store.read("scd_raw_listings")
+    return read_history(store, "scd_raw_listings")
 
 
 def scd_raw_listings_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,7 +338,7 @@ def scd_raw_listings_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     _snapshot(store, spark, data_dir, "raw_listings", FIRST_RUN_AS_OF)
     _snapshot(store, spark, data_dir, "raw_listings_next", SECOND_RUN_AS_OF)
     _snapshot(store, spark, data_dir, "raw_listings", THIRD_RUN_AS_OF)
-    return store.read("scd_raw_listings")
+    return read_history(store, "scd_raw_listings")
 
 
 def listing_state_as_of(spark: SparkSession, data_dir: str, at: datetime = STATE_AT) -> DataFrame:
@@ -429,8 +428,7 @@ def refresh_rentals_into(spark: SparkSession, data_dir: str, store: TableStore,
         store.overwrite("dim_listings_w_hosts", published)
     if ("dim_listings_cleansed", "consistent_created_at") not in failed:
         store.overwrite("mart_fullmoon_reviews", R.mart_fullmoon_reviews(fct, calendar))
-    history = scd2_snapshot(store.read("scd_raw_listings"), raw_listings, "id", "updated_at", as_of)
-    store.overwrite("scd_raw_listings", history)
+    store_snapshot(store, "scd_raw_listings", raw_listings, "id", "updated_at", as_of)
     return report
 
 

@@ -5,6 +5,7 @@
 * :mod:`~martkit.operators.relational`: calendar flags and orphan detection.
 * :mod:`~martkit.operators.incremental`: schema-drift checks, cursor appends, keyed upserts.
 * :mod:`~martkit.operators.history`: type-2 snapshots and point-in-time reads.
+* :mod:`~martkit.operators.compare`: what changed between two builds of a table.
 * :mod:`~martkit.operators.quality`: data-quality checks, row rules and fused check suites.
 """
 

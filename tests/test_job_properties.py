@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.jobs import offers, rentals
+from martkit.operators.history import read_history
 from martkit.operators.incremental import SchemaChangeError, incremental_append
 from martkit.plans import rentals as R
 from martkit.sources.tables import TableStore
@@ -175,12 +176,12 @@ def test_refresh_rentals_second_run_changes_nothing(spark, data_dirs, tmp_path):
     d = data_dirs["sf0.001"]
     store = TableStore(spark, str(tmp_path))
     report1 = rentals.refresh_rentals_into(spark, d, store, FIRST).collect()
-    snapshot = {name: sorted(store.read(name).collect())
-                for name in ["fct_reviews", "scd_raw_listings"]}
+    stored = lambda: [sorted(store.read("fct_reviews").collect()),
+                      sorted(read_history(store, "scd_raw_listings").collect())]
+    before = stored()
     report2 = rentals.refresh_rentals_into(spark, d, store, FIRST).collect()
     assert report1 == report2
-    for name, rows in snapshot.items():
-        assert sorted(store.read(name).collect()) == rows
+    assert stored() == before
     assert [tuple(r) for r in report1] == [tuple(r) for r in rentals.run_checks_rentals(spark, d).collect()]
 
 
@@ -226,11 +227,11 @@ def test_refresh_offers_rerun_changes_nothing(spark, data_dirs, tmp_path):
     store = TableStore(spark, str(tmp_path))
     first = {r["name"]: r["rows"] for r in offers.refresh_offers_into(spark, raw, store, FIRST).collect()}
     fact = sorted(store.read("fct_sellers").collect())
-    history = sorted(store.read("scd_fct_sellers").collect())
+    history = sorted(read_history(store, "scd_fct_sellers").collect())
     second = {r["name"]: r["rows"] for r in offers.refresh_offers_into(spark, raw, store, FIRST).collect()}
     assert first == second
     assert sorted(store.read("fct_sellers").collect()) == fact
-    assert sorted(store.read("scd_fct_sellers").collect()) == history
+    assert sorted(read_history(store, "scd_fct_sellers").collect()) == history
     assert first["src_analysis"] == offers.src_analysis(spark, d).count()
     assert first["src_offerchange"] == raw.count()
     assert spark.table("src_ranking").count() == first["src_ranking"]

@@ -10,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martkit.operators import quality as Q
-from martkit.operators.history import SnapshotSourceError, scd2_snapshot, state_as_of
+from martkit.operators.history import (SnapshotSourceError, read_history, scd2_snapshot, state_as_of,
+                                       store_snapshot)
 from martkit.operators.incremental import (
     MergeConflictError,
     SchemaChangeError,
@@ -130,6 +131,24 @@ def test_scd2_returning_key_with_recorded_time_is_not_added_again(spark):
     assert rows == [(1, AS_OF), (2, AS_OF)]
 
 
+def test_stored_history_never_rewrites_closed_versions(spark, tmp_path):
+    runs = [[(1, "a", T0), (2, "b", T0), (3, "c", None)], [(1, "a2", T1), (4, "d", T1)], [],
+            [(1, "a2", T1), (2, "b2", T1), (3, "c", None)]]
+    store, expected, closed = TableStore(spark, str(tmp_path)), None, set()
+    assert read_history(store, "h") is None
+    for i, rows in enumerate(runs):
+        source, as_of = spark.createDataFrame(rows, SCHEMA), AS_OF + dt.timedelta(days=i)
+        store_snapshot(store, "h", source, "id", "updated_at", as_of)
+        expected = scd2_snapshot(expected, source, "id", "updated_at", as_of)
+        history = read_history(store, "h")
+        assert history.columns == expected.columns
+        assert sorted(map(str, history.collect())) == sorted(map(str, expected.collect()))
+        files = {f for f in history.inputFiles() if "part=closed" in f}
+        assert closed <= files
+        closed = files
+    assert closed
+
+
 def test_scd2_rejects_null_or_repeated_keys(spark):
     bad = spark.createDataFrame([(1, "a", T0), (1, "b", T1)], SCHEMA)
     with pytest.raises(SnapshotSourceError):
