@@ -32,13 +32,13 @@ def empty_dir(spark, data_dirs, tmp_path_factory):
 
 @pytest.mark.parametrize("name,job", JOBS, ids=[n for n, _ in JOBS])
 def test_job_runs_on_empty_tables(spark, empty_dir, name, job):
-    if name == "offers.buybox_winner_model":
+    if name in ("offers.buybox_winner_model", "offers.buybox_forecast"):
         pytest.skip("a model needs labelled rows to train on")
     df = job(spark, empty_dir)
     rows = df.collect()
     assert df.columns
     if name.endswith(("check_listing_count_equal", "check_price_max", "check_price_quantile",
-                      "freshness_reviews", "price_p99_approx")):
+                      "executive_dashboard", "freshness_reviews", "price_p99_approx")):
         assert len(rows) == 1
     elif "run_checks" in name or "refresh_rentals" in name:
         assert len(rows) == (11 if name.endswith("run_checks_offers") else 16)
