@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martkit.plans import market
 from martkit.plans import offers as O
 from martkit.sources.tables import TableStore
+from martkit.streaming import arriving
 from martkit.streaming.offers import NOTIFICATION_SOURCE_SCHEMA
 
 BOARD = "buybox_board"
@@ -51,15 +52,13 @@ def read_board(store: TableStore) -> DataFrame | None:
 
 
 def start_board(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                max_files_per_trigger: int | None = None, available_now: bool = True
-                ) -> list[StreamingQuery]:
+                max_files_per_trigger: int | None = None, available_now: bool = True,
+                max_bytes_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start two streams over the notification files: one keeps the board, one puts unusable
     bodies with the reason into ``quarantine`` beside it. Each keeps its own progress."""
     def notifications() -> DataFrame:
-        reader = spark.readStream.schema(NOTIFICATION_SOURCE_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(source)
+        return arriving(spark, source, NOTIFICATION_SOURCE_SCHEMA, max_files_per_trigger,
+                        max_bytes_per_trigger)
 
     board = notifications().writeStream.foreachBatch(
         lambda batch, _: apply_notifications(store, batch))
@@ -73,7 +72,9 @@ def start_board(spark: SparkSession, source: str, store: TableStore, checkpoint:
 
 
 def run_board(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-              max_files_per_trigger: int | None = None) -> None:
+              max_files_per_trigger: int | None = None,
+              max_bytes_per_trigger: int | None = None) -> None:
     """Process everything that has arrived, then stop."""
-    for query in start_board(spark, source, store, checkpoint, max_files_per_trigger):
+    for query in start_board(spark, source, store, checkpoint, max_files_per_trigger,
+                             max_bytes_per_trigger=max_bytes_per_trigger):
         query.awaitTermination()
