@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martkit.plans import offers as O
+from martkit.streaming import arriving
 
 NOTIFICATION_SOURCE_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()),
@@ -14,19 +15,20 @@ NOTIFICATION_SOURCE_SCHEMA = T.StructType([
 ])
 
 
-def _deduplicated(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(NOTIFICATION_SOURCE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+def _deduplicated(spark: SparkSession, source: str, max_files_per_trigger: int | None,
+                  max_bytes_per_trigger: int | None) -> DataFrame:
+    notifications = arriving(spark, source, NOTIFICATION_SOURCE_SCHEMA, max_files_per_trigger,
+                             max_bytes_per_trigger)
     # Seen delivery ids live in the state store (hash-partitioned by id, saved with the
     # checkpoint), so a re-delivery is dropped in any later batch and after restarts.
-    return reader.parquet(source).dropDuplicates(["message_id"])
+    return notifications.dropDuplicates(["message_id"])
 
 
 def start_offer_shredding(spark: SparkSession, source: str, offers_path: str,
                           quarantine_path: str, checkpoint: str,
                           max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> list[StreamingQuery]:
+                          available_now: bool = True,
+                          max_bytes_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start two exactly-once streams over the same deduplicated notifications: corrected
     offer feature rows to ``offers_path`` and unusable bodies (with the reason) to
     ``quarantine_path``. Each keeps its own progress under ``checkpoint``."""
@@ -36,7 +38,8 @@ def start_offer_shredding(spark: SparkSession, source: str, offers_path: str,
         ("quarantine", quarantine_path, O.validate_messages),
     ]
     for name, path, transform in outputs:
-        rows = transform(_deduplicated(spark, source, max_files_per_trigger))
+        rows = transform(_deduplicated(spark, source, max_files_per_trigger,
+                                       max_bytes_per_trigger))
         writer = (rows.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
         writer = writer.trigger(availableNow=True) if available_now else writer
@@ -46,8 +49,10 @@ def start_offer_shredding(spark: SparkSession, source: str, offers_path: str,
 
 def run_offer_shredding(spark: SparkSession, source: str, offers_path: str,
                         quarantine_path: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> None:
+                        max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> None:
     """Process everything that has arrived, then stop."""
     for query in start_offer_shredding(spark, source, offers_path, quarantine_path, checkpoint,
-                                       max_files_per_trigger):
+                                       max_files_per_trigger,
+                                       max_bytes_per_trigger=max_bytes_per_trigger):
         query.awaitTermination()
