@@ -442,13 +442,14 @@ def refresh_rentals(spark: SparkSession, data_dir: str, as_of: datetime = FIRST_
 # -- continuous load ----------------------------------------------------------------------
 def review_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the review files of ``data_dir`` (the loaded batch, then the next one) into the
-    review fact, one file per micro-batch, then restart the stream to show that a restart
+    review fact, in micro-batches of files by size, then restart the stream to show that a restart
     appends nothing twice. Returns the stored fact."""
+    from martkit.streaming import BATCH_SIZE
     from martkit.streaming.reviews import run_review_append
 
     work = new_work_dir(spark, "review_stream")
     source = f"{data_dir.rstrip('/')}/raw_reviews*.parquet"
     fact, checkpoint = f"{work}/fct_reviews", f"{work}/checkpoint"
-    run_review_append(spark, source, fact, checkpoint, max_files_per_trigger=1)
-    run_review_append(spark, source, fact, checkpoint, max_files_per_trigger=1)
+    for _ in range(2):
+        run_review_append(spark, source, fact, checkpoint, max_bytes_per_trigger=BATCH_SIZE)
     return spark.read.parquet(fact)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from martkit.jobs import rentals
 from martkit.plans import offers as O
 from martkit.plans import rentals as R
 from martkit.streaming.offers import run_offer_shredding
@@ -58,3 +59,27 @@ def test_offer_stream_drops_redeliveries_across_batches(spark, tmp_path):
     reasons = sorted(tuple(r) for r in spark.read.parquet(quarantine).collect())
     assert reasons == [("m3", "invalid_json"), ("m4", "null")]
     assert rows.columns == O.src_analysis(O.messages(spark.createDataFrame([], schema))).columns
+
+
+def test_batches_by_size_do_not_grow_with_the_number_of_files(spark, tmp_path):
+    landing, fact, ckpt = str(tmp_path / "in"), str(tmp_path / "fact"), str(tmp_path / "ckpt")
+    rows = spark.createDataFrame([(i, T, "Ann", "nice", "positive") for i in range(12)],
+                                 REVIEW_SOURCE_SCHEMA)
+    rows.repartition(12).write.parquet(landing)
+    files = len(list((tmp_path / "in").glob("part-*.parquet")))
+    size = sum(f.stat().st_size for f in (tmp_path / "in").glob("part-*.parquet"))
+    run_review_append(spark, landing, fact, ckpt, max_bytes_per_trigger=size // 2 + 1)
+    batches = [f for f in (tmp_path / "ckpt" / "commits").iterdir() if f.name.isdigit()]
+    assert files > 4 and 2 <= len(batches) <= 3
+    assert spark.read.parquet(fact).count() == 12
+
+
+def test_jobs_stream_many_small_files_in_few_batches(spark, tmp_path, monkeypatch):
+    for name in ("raw_reviews", "raw_reviews_next"):
+        spark.createDataFrame([(i, T, "Ann", "nice", "positive") for i in range(8)],
+                              REVIEW_SOURCE_SCHEMA).repartition(8).write.parquet(
+            str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(rentals, "new_work_dir", lambda spark, label: str(tmp_path / label))
+    assert rentals.review_stream_append(spark, str(tmp_path)).count() == 16
+    batches = tmp_path / "review_stream" / "checkpoint" / "commits"
+    assert len([f for f in batches.iterdir() if f.name.isdigit()]) == 1
