@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.plans import offers as O
+from martkit.session import release, store
 
 FEATURES = [
     "is_featured", "is_fulfilled_by_amazon", "is_prime", "is_national_prime",
@@ -81,7 +82,8 @@ def buybox_winner_model(raw: DataFrame, max_iter: int = 50, reg: float = 0.01) -
     intercept, test AUC, test accuracy and the baseline accuracy of always predicting the
     majority class."""
     spark = raw.sparkSession
-    features = offer_features(raw)
+    # Stored, since scaling, training and each measure read them.
+    features = store(offer_features(raw), "offer_features")
     train, test = split(features)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
@@ -97,6 +99,7 @@ def buybox_winner_model(raw: DataFrame, max_iter: int = 50, reg: float = 0.01) -
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg("label").alias("win_share"), F.count(F.lit(1)).alias("rows")).first()
     train_rows = train.count()
+    release(features)
     win_share = stats["win_share"] or 0.0
     report = [(name, "coefficient", float(w)) for name, w in zip(FEATURES, lr.coefficients)]
     report += [("intercept", "intercept", float(lr.intercept)),
