@@ -27,6 +27,15 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_stable_fact_is_shuffled_once_and_its_ids_are_unique(spark):
+    raw = _raw(spark, 20)
+    fact = O.fct_sellers_stable(O.messages(raw.union(raw)), RUN)
+    physical = fact._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in _plan(fact) and "rangepartitioning" not in physical
+    ids = [r["id"] for r in fact.collect()]
+    assert len(ids) == len(set(ids)) == 40 and min(ids) > 0
+
+
 def test_model_reads_stored_features(spark, monkeypatch):
     seen, split = [], buybox_model.split
     monkeypatch.setattr(buybox_model, "split", lambda features: (
