@@ -36,6 +36,19 @@ def test_stable_fact_is_shuffled_once_and_its_ids_are_unique(spark):
     assert len(ids) == len(set(ids)) == 40 and min(ids) > 0
 
 
+def test_a_history_is_written_without_another_shuffle(spark, tmp_path, monkeypatch):
+    plans, write = [], TableStore.overwrite
+    monkeypatch.setattr(TableStore, "overwrite", lambda self, name, df, *more: (
+        plans.append(_plan(df)), write(self, name, df, *more))[1])
+    store = TableStore(spark, str(tmp_path))
+    for day in (1, 2):
+        source = spark.createDataFrame([(i, dt.datetime(2026, 7, day)) for i in range(9)],
+                                       "id long, updated_at timestamp_ntz")
+        store_snapshot(store, "h", source, "id", "updated_at", dt.datetime(2026, 7, day))
+    assert len(plans) == 2 and not any("Rebalance" in plan for plan in plans)
+    assert read_history(store, "h").count() == 18
+
+
 def test_model_reads_stored_features(spark, monkeypatch):
     seen, split = [], buybox_model.split
     monkeypatch.setattr(buybox_model, "split", lambda features: (
