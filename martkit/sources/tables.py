@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v="
+CODEC = "zstd"  # halves hexadecimal keys, which Spark's default codec leaves as they are
 
 
 class TableStore:
@@ -81,7 +82,7 @@ class TableStore:
         existing = self._all_versions(name)
         version = (existing[-1] + 1) if existing else 1
         target = self.version_path(name, version)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", CODEC)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
@@ -134,7 +135,7 @@ class TableStore:
         if version is None:
             return self.overwrite(name, df)
         target = self.version_path(name, version)
-        df.write.mode("append").parquet(target)
+        df.write.mode("append").option("compression", CODEC).parquet(target)
         return target
 
 

@@ -49,6 +49,12 @@ def test_a_history_is_written_without_another_shuffle(spark, tmp_path, monkeypat
     assert read_history(store, "h").count() == 18
 
 
+def test_stored_tables_keep_hexadecimal_keys_small(spark, tmp_path):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("md5(cast(id as string)) as key")
+    TableStore(spark, str(tmp_path)).overwrite("t", rows)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 20_000 * 24
+
+
 def test_model_reads_stored_features(spark, monkeypatch):
     seen, split = [], buybox_model.split
     monkeypatch.setattr(buybox_model, "split", lambda features: (
