@@ -18,6 +18,7 @@ from martkit.llm import (language_id, language_model, mixing, neighbours, qualit
                          subwords, toxicity, unigrams)
 from martkit.llm.near_duplicates import near_duplicates
 from martkit.llm.run_index import RunIndex
+from martkit.session import store
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -72,6 +73,22 @@ def test_variants_that_resemble_only_their_common_source_are_one_group(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == dict.fromkeys(range(45), 0)
 
 
+def test_texts_are_not_shuffled_to_find_the_few_that_are_compared(docs, monkeypatch):
+    plans = {"shingles": [], "links": []}
+
+    def recorded(table, label):
+        if label in plans:
+            plans[label].append(table._jdf.queryExecution().executedPlan().toString())
+        return store(table, label)
+
+    monkeypatch.setattr("martkit.llm.near_duplicates.store", recorded)
+    near_duplicates(docs)
+    assert len(plans["shingles"]) == 3 and len(plans["links"]) == 2
+    assert all("BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+               for plan in plans["shingles"])
+    assert not any("MapInArrow" in plan for plan in plans["links"])  # no batches of long sets
+
+
 @pytest.mark.parametrize("with_source", [True, False])
 def test_thousands_of_variants_of_one_source_are_grouped_exactly(spark, with_source):
     rng = random.Random(8)
