@@ -59,6 +59,17 @@ def test_views_accept_repeated_keys_in_a_new_session(spark):
         "None", "None", "None", "None", "b"]
 
 
+def test_offer_views_read_cached_messages(spark, published):
+    """Once the parsed messages are cached, no offer view goes back to the raw ones."""
+    spark.catalog.cacheTable("models_test.offer_messages")
+    try:
+        for name in publish.VIEWS[:11]:
+            plan = spark.table(f"models_test.{name}")._jdf.queryExecution().withCachedData().toString()
+            assert "InMemoryRelation" in plan and "Relation spark_catalog.raw_test.bb_raw" not in plan, name
+    finally:
+        spark.catalog.uncacheTable("models_test.offer_messages")
+
+
 def test_publishing_twice_gives_the_same(spark, data_dirs):
     data_dir = data_dirs["sf0.001"]
     names = {"source_schema": "raw_twice", "schema": "models_twice"}
