@@ -89,6 +89,24 @@ def test_texts_are_not_shuffled_to_find_the_few_that_are_compared(docs, monkeypa
     assert not any("MapInArrow" in plan for plan in plans["links"])  # no batches of long sets
 
 
+def test_a_class_is_joined_once_and_not_for_each_list_that_holds_it(spark, monkeypatch):
+    """Made-up texts that share a passage but are not similar enough to be linked."""
+    shared, stored = [f"same{i}" for i in range(90)], {}
+    rows = [(i, " ".join(shared + [f"own{i}x{j}" for j in range(30)])) for i in range(60)]
+
+    def recorded(table, label):
+        table = store(table, label)
+        if label in ("long-lists", "undecided"):
+            stored[label] = [r["id"] for r in table.select("id").collect()]
+        return table
+
+    monkeypatch.setattr("martkit.llm.near_duplicates.store", recorded)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["doc_id"] == r["component_id"] for r in found)
+    assert len(stored) == 2
+    assert all(len(ids) == len(set(ids)) > 16 for ids in stored.values())
+
+
 @pytest.mark.parametrize("with_source", [True, False])
 def test_thousands_of_variants_of_one_source_are_grouped_exactly(spark, with_source):
     rng = random.Random(8)
