@@ -152,6 +152,31 @@ def test_repeats_match_brute_force(docs, texts):
         assert row["n_bytes"] == len(data)
 
 
+def test_repeats_match_brute_force_in_periodic_texts(spark):
+    rng = random.Random(8)
+    units = [prose(rng, 3)[:n] for n in (1, 2, 3, 5, 6, 7, 8)]
+    raw = [(prose(rng, 12)[:rng.randint(0, 40)] + rng.choice(units) * rng.randint(4, 30)
+            + prose(rng, 12)[:rng.randint(0, 40)]).encode() for _ in range(300)]
+    length = 60
+    seen = Counter(b[i:i + length] for b in raw for i in range(len(b) - length + 1))
+    docs = spark.createDataFrame([(i, b.decode()) for i, b in enumerate(raw)], "doc_id long, text string")
+    for row in repeats.remove_repeats(docs, length).collect():
+        data = raw[row["doc_id"]]
+        gone = {k for i in range(len(data) - length + 1) if seen[data[i:i + length]] > 1
+                for k in range(i, i + length)}
+        assert bytes(row["kept"]) == bytes(b for i, b in enumerate(data) if i not in gone)
+
+
+def test_segments_that_share_only_the_anchor_are_not_indexed():
+    rng = random.Random(9)
+    anchor, side = prose(rng, 20)[:32], prose(rng, 20)[:14]
+    texts = [prose(rng, 20)[:28] + anchor + prose(rng, 20)[:28] for _ in range(3)]
+    texts += [prose(rng, 20)[:28] + anchor + side + prose(rng, 20)[:14] for _ in range(2)]
+    segments = pa.table({"anchor": [1] * 5, "doc_id": range(5), "at": [28] * 5, "begin": [0] * 5,
+                         "end": [len(t) for t in texts], "bytes": [t.encode() for t in texts]})
+    assert repeats._may_repeat(segments, 60).tolist() == [False] * 3 + [True] * 2
+
+
 def test_repeats_of_a_passage_in_very_many_texts(spark):
     rng = random.Random(5)
     passage = prose(rng, 40)
