@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from martkit.llm import (language_id, language_model, mixing, neighbours, quality, repeats, sharding,
                          subwords, toxicity, unigrams)
-from martkit.llm.near_duplicates import near_duplicates
+from martkit.llm.near_duplicates import near_duplicates, shingle_sets
 from martkit.llm.run_index import RunIndex
+from martkit.llm.text import pieces
 from martkit.session import store
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -177,6 +179,19 @@ def test_segments_that_share_only_the_anchor_are_not_indexed():
     assert repeats._may_repeat(segments, 60).tolist() == [False] * 3 + [True] * 2
 
 
+def test_hashing_long_batches_takes_little_memory():
+    rng = random.Random(10)
+    words = prose(rng, 5000).split()
+    batch = pa.record_batch([pa.array([" ".join(rng.choices(words, k=2000)) for _ in range(1000)])],
+                            ["text"])
+    tracemalloc.start()
+    for piece in pieces(iter([batch]), "text"):
+        shingle_sets(piece.column("text"), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
+
+
 def test_repeats_of_a_passage_in_very_many_texts(spark):
     rng = random.Random(5)
     passage = prose(rng, 40)
