@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from martkit.operators.history import read_history, store_snapshot
+from martkit.operators.history import read_history, scd2_snapshot, store_snapshot
 from martkit.plans import buybox_model
 from martkit.plans import offers as O
 from martkit.sources.tables import TableStore
@@ -49,6 +49,16 @@ def test_a_history_is_written_without_another_shuffle(spark, tmp_path, monkeypat
     assert read_history(store, "h").count() == 18
 
 
+def test_a_history_and_the_fact_shuffle_no_hashes_as_text(spark):
+    source = spark.createDataFrame([(i, RUN) for i in range(9)], "id long, updated_at timestamp_ntz")
+    history = scd2_snapshot(None, source, "id", "updated_at")
+    advanced = scd2_snapshot(history, source, "id", "updated_at", validate=False)
+    assert "h_scd_id" not in _plan(advanced)
+    assert sorted(advanced.collect()) == sorted(history.collect())
+    offers = O.stable_offers(O.messages(_raw(spark, 3)), RUN)
+    assert offers.schema["surrogate_key"].dataType.simpleString() == "binary"
+
+
 def test_stored_tables_keep_hexadecimal_keys_small(spark, tmp_path):
     rows = spark.range(20_000, numPartitions=1).selectExpr("md5(cast(id as string)) as key")
     TableStore(spark, str(tmp_path)).overwrite("t", rows)
